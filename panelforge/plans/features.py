@@ -187,3 +187,97 @@ def latest_statement(spark: SparkSession, data_dir: str, n: int = 1) -> DataFram
     """The customer's n-th latest statement in long form, nulls included."""
     df = train_statements(spark, data_dir)
     return statements_long(sequence.nth_latest(df, SPEC, n), MEASURES)
+
+
+# --- reference SQL (DuckDB) for the jobs whose result is order-free ---------
+# Each constant states, over the raw tables registered under their names, what
+# the job of the same name returns.  NaN is treated as NULL throughout.
+
+def _nn(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+def _nn_any(c: str) -> str:
+    return c if c in TEXT_CODES else _nn(c)
+
+
+NULL_COUNTS_SQL = (
+    "SELECT customer_ID, col AS \"column\", CAST(n AS BIGINT) AS null_count FROM (\n"
+    "  SELECT customer_ID, "
+    + ", ".join(f"count(*) - count({_nn_any(c)}) AS {c}" for c in NULL_COUNT_COLUMNS)
+    + "\n  FROM train_statements GROUP BY customer_ID\n) UNPIVOT (n FOR col IN ("
+    + ", ".join(NULL_COUNT_COLUMNS) + "))"
+)
+
+STATEMENT_COUNT_SQL = """
+SELECT customer_ID,
+       CAST(count(DISTINCT S_2) AS BIGINT) AS fe_transaction_num,
+       CAST(CASE WHEN count(DISTINCT S_2) = 13 THEN 1 ELSE 0 END AS INTEGER) AS fe_is_transaction_num_over_13
+FROM train_statements GROUP BY customer_ID
+"""
+
+GAP_STATS_SQL = """
+WITH g AS (
+  SELECT customer_ID,
+         CAST(S_2 - lag(S_2) OVER (PARTITION BY customer_ID ORDER BY S_2) AS DOUBLE) AS gap
+  FROM train_statements)
+SELECT customer_ID, max(gap) AS fe_transaction_days_max, min(gap) AS fe_transaction_days_min,
+       avg(gap) AS fe_transaction_days_mean, stddev_samp(gap) AS fe_transaction_days_std
+FROM g GROUP BY customer_ID
+"""
+
+_ROLL = ", ".join(
+    f"CASE WHEN count(gap) OVER (PARTITION BY customer_ID ORDER BY rn ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)"
+    f" = {w} THEN avg(gap) OVER (PARTITION BY customer_ID ORDER BY rn ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)"
+    f" END AS m{w}" for w in (2, 3, 4))
+
+ROLLING_GAP_STATS_SQL = (
+    "WITH g AS (\n  SELECT customer_ID, row_number() OVER w AS rn, CAST(S_2 - lag(S_2) OVER w AS DOUBLE) AS gap\n"
+    "  FROM train_statements WINDOW w AS (PARTITION BY customer_ID ORDER BY S_2)),\n"
+    f"r AS (SELECT customer_ID, {_ROLL} FROM g)\n"
+    "SELECT customer_ID, "
+    + ", ".join(f"max(m{w}) AS fe_transaction_days_rolling_{w}_max, min(m{w}) AS fe_transaction_days_rolling_{w}_min, "
+                f"avg(m{w}) AS fe_transaction_days_rolling_{w}_mean, stddev_samp(m{w}) AS fe_transaction_days_rolling_{w}_std"
+                for w in (2, 3, 4))
+    + "\nFROM r GROUP BY customer_ID"
+)
+
+RECENT_GAPS_SQL = """
+WITH g AS (
+  SELECT customer_ID, row_number() OVER w AS rn, count(*) OVER (PARTITION BY customer_ID) AS cnt,
+         S_2 - lag(S_2) OVER w AS gap
+  FROM train_statements WINDOW w AS (PARTITION BY customer_ID ORDER BY S_2))
+SELECT customer_ID,
+       CAST(max(CASE WHEN cnt - rn + 1 = 1 THEN gap END) AS INTEGER) AS fe_recentPayDiffBeforePay_recent_1,
+       CAST(max(CASE WHEN cnt - rn + 1 = 2 THEN gap END) AS INTEGER) AS fe_recentPayDiffBeforePay_recent_2,
+       CAST(max(CASE WHEN cnt - rn + 1 = 3 THEN gap END) AS INTEGER) AS fe_recentPayDiffBeforePay_recent_3
+FROM g GROUP BY customer_ID
+"""
+
+CUSTOMER_QUANTILE_SQL = (
+    "SELECT customer_ID, "
+    + ", ".join(f"quantile_cont({_nn(c)}, 0.75) AS fe_group_q75_key_ID_{c}" for c in CONTINUOUS)
+    + " FROM train_statements GROUP BY customer_ID"
+)
+
+CUSTOM_ENTITY_AGGREGATE_SQL = (
+    "SELECT customer_ID, "
+    + ", ".join(f"max({_nn(c)}) - min({_nn(c)}) AS fe_group_range_key_ID_{c}" for c in CONTINUOUS)
+    + " FROM train_statements GROUP BY customer_ID"
+)
+
+_STATS5 = ("max", "min", "std", "mean")
+
+CUSTOMER_MOMENTS_SQL = (
+    "SELECT customer_ID, col AS measure, v.max AS max, v.min AS min, v.std AS std, v.mean AS mean FROM (\n"
+    "  SELECT customer_ID, "
+    + ", ".join(f"{{'max': max({_nn(c)}), 'min': min({_nn(c)}), 'std': stddev_samp({_nn(c)}), "
+                f"'mean': avg({_nn(c)})}} AS {c}" for c in CONTINUOUS)
+    + "\n  FROM train_statements GROUP BY customer_ID\n) UNPIVOT (v FOR col IN (" + ", ".join(CONTINUOUS) + "))"
+)
+
+GAP_DAYS_SQL = """
+SELECT customer_ID, S_2,
+       CAST(S_2 - lag(S_2) OVER (PARTITION BY customer_ID ORDER BY S_2) AS INTEGER) AS gap_days
+FROM train_statements
+"""
