@@ -11,7 +11,7 @@ from panelforge.operators.ranking import sample_keys
 from panelforge.session import new_run_dir
 from panelforge.sources import stores
 from panelforge.sources.statements import read_statements, statement_schema, statements_long
-from panelforge.spec import (DATE, FAMILIES, FILE_COL, KEY, MEASURES, ROW_COL, TEXT_CODES,
+from panelforge.spec import (D63_CODES, D64_CODES, DATE, FILE_COL, KEY, MEASURES, ROW_COL, TEXT_CODES,
                              StatementTables)
 
 SPLITS = ("train", "test")
@@ -216,3 +216,95 @@ def validate_statement_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         dup = cleaning.duplicate_keys(df, [KEY, DATE], df.columns)
         parts.append(dup.select(F.lit(split).alias("split"), KEY, DATE, "row_count", "distinct_rows"))
     return parts[0].unionByName(parts[1])
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+def _v(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+def _long(ids: str, table: str, where: str = "TRUE", measures=MEASURES) -> str:
+    items = ", ".join(f"{{'measure': '{m}', 'value': {_v(m)}}}" for m in measures)
+    return f"SELECT {ids}, unnest([{items}], recursive := true) FROM {table} WHERE {where}"
+
+
+STATEMENT_SCAN_SQL = _long("customer_ID, S_2, D_63, D_64", "train_statements")
+
+RANGE_FILTER_STATEMENTS_SQL = _long("customer_ID, S_2, D_63, D_64", "train_statements",
+                                    "D_39 >= 0.0 AND D_39 < 0.5 AND NOT isnan(D_39)")
+
+RESTRICT_TO_LABELLED_SQL = _long(
+    "customer_ID, S_2, D_63, D_64", "train_statements",
+    "customer_ID IN (SELECT customer_ID FROM statement_labels)")
+
+ATTACH_LABELS_SQL = _long(
+    "s.customer_ID, S_2, D_63, D_64, CAST(l.target AS INTEGER) AS target",
+    "train_statements s LEFT JOIN statement_labels l ON s.customer_ID = l.customer_ID")
+
+UNION_TRAIN_TEST_PANEL_SQL = (
+    ATTACH_LABELS_SQL + " UNION ALL "
+    + _long("customer_ID, S_2, D_63, D_64, CAST(NULL AS INTEGER) AS target", "test_statements"))
+
+QUANTIZE_MEASURE_SQL = """
+SELECT customer_ID, S_2, (CASE WHEN isnan(D_39) THEN NULL ELSE D_39 END) AS value,
+       coalesce(CAST(floor(((CASE WHEN isnan(D_39) THEN NULL ELSE D_39 END) + 0.0) / (1.0 / 34) + 0.000001)
+                AS INTEGER), -1) AS code
+FROM train_statements
+"""
+
+_D63 = "CASE D_63 " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in D63_CODES.items()) + " END"
+_D64 = ("CASE WHEN D_64 IS NULL THEN 1 " + " ".join(f"WHEN D_64 = '{k}' THEN {v}" for k, v in D64_CODES.items())
+        + " END")
+
+MAP_CATEGORY_CODES_SQL = (
+    f"SELECT customer_ID, S_2, CAST({_D63} AS INTEGER) AS D_63, CAST({_D64} AS INTEGER) AS D_64 "
+    "FROM train_statements")
+
+
+def _coded_items():
+    coded = cleaning.denoise_columns(MEASURES)
+    items = []
+    for m in MEASURES:
+        if m in coded:
+            d, k = coded[m]
+            code = f"coalesce(CAST(floor(({_v(m)} + {k}.0 / {d}) * {d} + 0.000001) AS INTEGER), -1)"
+            items.append(f"{{'measure': '{m}', 'code': {code}, 'value': CAST(NULL AS DOUBLE)}}")
+        else:
+            items.append(f"{{'measure': '{m}', 'code': CAST(NULL AS INTEGER), 'value': {_v(m)}}}")
+    return ", ".join(items)
+
+
+def _denoise_sql(table: str, split: str | None = None) -> str:
+    head = f"'{split}' AS split, " if split else ""
+    return (f"SELECT {head}customer_ID, S_2, CAST({_D63} AS INTEGER) AS D_63, CAST({_D64} AS INTEGER) AS D_64, "
+            f"unnest([{_coded_items()}], recursive := true) FROM {table}")
+
+
+DENOISE_STATEMENTS_SQL = _denoise_sql("train_statements")
+JOIN_FAMILIES_SQL = DENOISE_STATEMENTS_SQL
+PREPARE_STATEMENT_STORES_SQL = (_denoise_sql("train_statements", "train") + " UNION ALL "
+                                + _denoise_sql("test_statements", "test"))
+
+DISTINCT_TEST_CUSTOMERS_SQL = "SELECT DISTINCT customer_ID FROM test_statements"
+
+_REASON = ("CASE WHEN customer_ID IS NULL OR NOT regexp_full_match(customer_ID, '[0-9a-f]{64}') THEN 'bad_id' "
+           "WHEN D_63 IS NULL OR D_63 NOT IN ('CR', 'XZ', 'XM', 'CO', 'CL', 'XL') "
+           "OR (D_64 IS NOT NULL AND D_64 NOT IN ('O', '-1', 'R', 'U')) THEN 'bad_code' END")
+
+STATEMENT_VALIDATION_SQL = (
+    f"SELECT * FROM (SELECT 'train' AS split, customer_ID, S_2, {_REASON} AS reason FROM train_statements "
+    f"UNION ALL SELECT 'test' AS split, customer_ID, S_2, {_REASON} AS reason FROM test_statements) "
+    "WHERE reason IS NOT NULL")
+
+
+def _keys_sql(table: str, split: str) -> str:
+    return (f"SELECT '{split}' AS split, a.customer_ID, a.S_2, CAST(a.n AS BIGINT) AS row_count, "
+            "CAST(b.d AS BIGINT) AS distinct_rows FROM "
+            f"(SELECT customer_ID, S_2, count(*) AS n FROM {table} GROUP BY ALL HAVING count(*) > 1) a JOIN "
+            f"(SELECT customer_ID, S_2, count(*) AS d FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL) b "
+            "ON a.customer_ID = b.customer_ID AND a.S_2 = b.S_2")
+
+
+VALIDATE_STATEMENT_KEYS_SQL = (_keys_sql("train_statements", "train") + " UNION ALL "
+                               + _keys_sql("test_statements", "test"))

@@ -80,3 +80,76 @@ def target_rate_by_code(spark: SparkSession, data_dir: str, column: str = "D_39"
     return (rows.groupBy(quantize(column, step=step, offset=offset).alias("code"))
                 .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(KEY).alias("customer_count"),
                      F.avg(F.col("target").cast("double")).alias("default_rate")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+_ALL_COLUMNS = ["customer_ID", "S_2", "D_63", "D_64", *MEASURES]
+
+
+def _missing(c: str) -> str:
+    return f"{c} IS NULL" if c in ("customer_ID", "S_2", "D_63", "D_64") else f"({c} IS NULL OR isnan({c}))"
+
+
+def _null_profile_sql(table: str) -> str:
+    return ("SELECT col AS column_name, CAST(n AS BIGINT) AS null_count FROM (SELECT "
+            + ", ".join(f"count(*) FILTER (WHERE {_missing(c)}) AS {c}" for c in _ALL_COLUMNS)
+            + f" FROM {table}) UNPIVOT (n FOR col IN (" + ", ".join(_ALL_COLUMNS) + "))")
+
+
+NULL_PROFILE_SQL = _null_profile_sql("train_statements")
+
+NULL_DRIFT_SQL = (
+    f"WITH tr AS ({_null_profile_sql('train_statements')}), te AS ({_null_profile_sql('test_statements')}) "
+    "SELECT tr.column_name, tr.null_count AS train_nulls, te.null_count AS test_nulls "
+    "FROM tr JOIN te ON tr.column_name = te.column_name WHERE tr.null_count = 0 AND te.null_count > 0")
+
+NULLS_BY_MONTH_SQL = """
+SELECT strftime(S_2, '%Y%m') AS year_month,
+       CAST(count(*) FILTER (WHERE B_37 IS NULL OR isnan(B_37)) AS BIGINT) AS null_count,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM test_statements GROUP BY 1
+"""
+
+
+def _v(c):
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+DESCRIBE_COLUMNS_SQL = (
+    "SELECT col AS column_name, CAST(r AS BIGINT) AS row_count, CAST(s.value_count AS BIGINT) AS value_count, "
+    "s.mean AS mean, s.std AS std, s.min_value AS min_value, s.p25 AS p25, s.p50 AS p50, s.p75 AS p75, "
+    "s.max_value AS max_value FROM (SELECT count(*) AS r, "
+    + ", ".join(f"{{'value_count': count({_v(c)}), 'mean': avg({_v(c)}), 'std': stddev_samp({_v(c)}), "
+                f"'min_value': min({_v(c)}), 'p25': quantile_cont({_v(c)}, 0.25), "
+                f"'p50': quantile_cont({_v(c)}, 0.5), 'p75': quantile_cont({_v(c)}, 0.75), "
+                f"'max_value': max({_v(c)})}} AS {c}" for c in MEASURES)
+    + " FROM train_statements) UNPIVOT (s FOR col IN (" + ", ".join(MEASURES) + "))")
+
+_CODE = "coalesce(CAST(floor((D_39 + 0.0) / (1.0 / 34) + 0.000001) AS INTEGER), -1)"
+
+BUCKET_PROFILE_SQL = f"""
+WITH s AS (SELECT (CASE WHEN isnan(D_39) THEN NULL ELSE D_39 END) AS D_39 FROM train_statements)
+SELECT {_CODE} AS code, min(D_39) AS min_value, max(D_39) AS max_value,
+       CAST(count(D_39) AS BIGINT) AS value_count
+FROM s GROUP BY 1 ORDER BY 1 LIMIT 20
+"""
+
+TARGET_RATE_BY_CODE_SQL = f"""
+WITH s AS (SELECT customer_ID, (CASE WHEN isnan(D_39) THEN NULL ELSE D_39 END) AS D_39 FROM train_statements)
+SELECT {_CODE} AS code, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT s.customer_ID) AS BIGINT) AS customer_count, avg(CAST(l.target AS DOUBLE)) AS default_rate
+FROM s JOIN statement_labels l ON s.customer_ID = l.customer_ID GROUP BY 1
+"""
+
+VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT s.D_39 AS x, l.target AS target FROM train_statements s
+           LEFT JOIN statement_labels l ON s.customer_ID = l.customer_ID
+           WHERE s.D_39 >= 0.0 AND s.D_39 < 0.5 AND NOT isnan(s.D_39)),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 250 AS w FROM v),
+h AS (SELECT CAST(CASE WHEN b.w = 0 THEN 0 ELSE least(floor((x - lo) / w), 249) END AS INTEGER) AS bin,
+             target, lo, w FROM v, b)
+SELECT bin, CAST(target AS INTEGER) AS target, any_value(lo) + bin * any_value(w) AS bin_low,
+       any_value(lo) + (bin + 1) * any_value(w) AS bin_high, CAST(count(*) AS BIGINT) AS row_count
+FROM h GROUP BY bin, target
+"""
