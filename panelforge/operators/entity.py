@@ -27,7 +27,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.functions.columns import safe_divide
 from panelforge.spec import PanelSpec
 
 # Zero gaps kept per repeated-date run; covers rolling windows up to CAP + 1
@@ -45,44 +44,46 @@ def _b(back: int, col: str) -> str:
     return f"__b{back}__{col}"
 
 
-def aggregate_expr(stat: str, col: str, spec: PanelSpec) -> Column:
-    """The Spark aggregate for one named per-entity statistic of ``col``.
+def q(name: str) -> str:
+    """A back-quoted column name for SQL expressions."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _order_sql(spec: PanelSpec) -> str:
+    return "struct(" + ", ".join(q(c) for c in (spec.time, *spec.tiebreak)) + ")"
+
+
+def aggregate_sql(stat: str, col: str, spec: PanelSpec) -> str:
+    """The Spark SQL aggregate for one named per-entity statistic of ``col``.
 
     Nulls are skipped; ``std``/``var`` are sample statistics (NULL for one
     value); ``last``/``first`` are the values on the latest/earliest row where
     the column is not null, so different columns may come from different rows.
+    Expressions are built as SQL text so that a recipe of thousands of
+    features is declared with one call per expression.
     """
-    x = F.col(col)
-    ok = spec.order_key()
-    if stat == "max":
-        return F.max(x)
-    if stat == "min":
-        return F.min(x)
-    if stat == "std":
-        return F.stddev_samp(x)
-    if stat == "var":
-        return F.var_samp(x)
-    if stat == "mean":
-        return F.avg(x)
-    if stat == "sum":
-        return F.sum(x)
-    if stat == "count":
-        return F.count(x)
-    if stat == "nunique":
-        return F.count_distinct(x)
-    if stat == "last":
-        return F.max_by(x, F.when(x.isNotNull(), ok))
-    if stat == "first":
-        return F.min_by(x, F.when(x.isNotNull(), ok))
-    if stat == "median":
-        return F.percentile(x, 0.5)
+    x = q(col)
+    nn_order = f"CASE WHEN {x} IS NOT NULL THEN {_order_sql(spec)} END"
+    simple = {"max": f"max({x})", "min": f"min({x})", "std": f"stddev_samp({x})", "var": f"var_samp({x})",
+              "mean": f"avg({x})", "sum": f"sum({x})", "count": f"count({x})",
+              "nunique": f"count(DISTINCT {x})", "last": f"max_by({x}, {nn_order})",
+              "first": f"min_by({x}, {nn_order})", "median": f"percentile({x}, 0.5)",
+              "nulls": f"count(1) - count({x})"}
+    if stat in simple:
+        return simple[stat]
     if stat.startswith("q") and stat[1:].isdigit():
-        return F.percentile(x, int(stat[1:]) / 100.0)
-    if stat == "nulls":
-        return F.count(F.lit(1)) - F.count(x)
+        return f"percentile({x}, {int(stat[1:]) / 100.0})"
     raise ValueError(f"unknown aggregate: {stat}")
 
 
+def aggregate_expr(stat: str, col: str, spec: PanelSpec) -> Column:
+    return F.expr(aggregate_sql(stat, col, spec))
+
+
+def _safe_div_sql(a: str, b: str) -> str:
+    return f"CASE WHEN {b} = 0 THEN CAST(NULL AS DOUBLE) ELSE try_divide({a}, {b}) END"
+
+
 # Statistics that the last-minus / last-over blocks compare the latest value to,
 # in the project's output order.
 LAST_COMPARE_ORDER = ("first", "mean", "std", "max", "min")
@@ -108,11 +109,11 @@ class FeatureRecipe:
     _rows_needed: bool = False
 
     # -- internals ---------------------------------------------------------
-    def _need(self, stat: str, col: str) -> Column:
+    def _need(self, stat: str, col: str) -> str:
         name = _a(stat, col)
         if name not in self._aggs:
-            self._aggs[name] = aggregate_expr(stat, col, self.spec).alias(name)
-        return F.col(name)
+            self._aggs[name] = f"{aggregate_sql(stat, col, self.spec)} AS {q(name)}"
+        return q(name)
 
     def _need_back(self, col: str, depth: int) -> None:
         self._back_cols.add(col)
@@ -145,7 +146,7 @@ class FeatureRecipe:
                 else:
                     internal = f"__u_{name}__{c}"
                     self._aggs[internal] = fn(F.col(c)).alias(internal)
-                    expr = F.col(internal)
+                    expr = q(internal)
                 self._out(f"fe_group_{name}_key_ID_{c}", expr)
         return self
 
@@ -156,7 +157,7 @@ class FeatureRecipe:
             last = self._need("last", c)
             for s in LAST_COMPARE_ORDER:
                 if s in wanted:
-                    self._out(f"fe_group_key_ID_last{s}_sub_{c}", last - self._need(s, c))
+                    self._out(f"fe_group_key_ID_last{s}_sub_{c}", f"{last} - {self._need(s, c)}")
         return self
 
     def add_last_over(self, cols, aggs=LAST_COMPARE_ORDER) -> "FeatureRecipe":
@@ -166,15 +167,15 @@ class FeatureRecipe:
             last = self._need("last", c)
             for s in LAST_COMPARE_ORDER:
                 if s in wanted:
-                    self._out(f"fe_group_key_ID_last{s}_div_{c}", safe_divide(last, self._need(s, c)))
+                    self._out(f"fe_group_key_ID_last{s}_div_{c}", _safe_div_sql(last, self._need(s, c)))
         return self
 
     def add_filled_ratio(self, cols, last_fill: float, first_fill: float, label: str) -> "FeatureRecipe":
         """fe_lastfirst_ratio_{label}_{col} = coalesce(last, a) / coalesce(first, b)."""
         for c in cols:
-            num = F.coalesce(self._need("last", c), F.lit(float(last_fill)))
-            den = F.coalesce(self._need("first", c), F.lit(float(first_fill)))
-            self._out(f"fe_lastfirst_ratio_{label}_{c}", safe_divide(num, den))
+            num = f"coalesce({self._need('last', c)}, CAST({float(last_fill)!r} AS DOUBLE))"
+            den = f"coalesce({self._need('first', c)}, CAST({float(first_fill)!r} AS DOUBLE))"
+            self._out(f"fe_lastfirst_ratio_{label}_{c}", _safe_div_sql(num, den))
         return self
 
     def add_null_counts(self, cols) -> "FeatureRecipe":
@@ -186,10 +187,9 @@ class FeatureRecipe:
     def add_statement_count(self, full_length: int = 13) -> "FeatureRecipe":
         """fe_transaction_num (distinct dates) and its equals-``full_length`` flag."""
         self._runs_needed = True
-        n = F.col("__dates")
-        self._out("fe_transaction_num", n)
+        self._out("fe_transaction_num", "`__dates`")
         self._out(f"fe_is_transaction_num_over_{full_length}",
-                  F.when(n == full_length, 1).otherwise(0).cast("int"))
+                  f"CAST(CASE WHEN `__dates` = {int(full_length)} THEN 1 ELSE 0 END AS INT)")
         return self
 
     def add_gap_stats(self, aggs=("max", "min", "mean", "std")) -> "FeatureRecipe":
@@ -197,7 +197,7 @@ class FeatureRecipe:
         self._gap_windows.add(1)
         self._runs_needed = True
         for a in aggs:
-            self._out(f"fe_transaction_days_{a}", F.col(f"__g1_{a}"))
+            self._out(f"fe_transaction_days_{a}", q(f"__g1_{a}"))
         return self
 
     def add_rolling_gap_stats(self, window: int, aggs=("max", "min", "mean", "std")) -> "FeatureRecipe":
@@ -207,7 +207,7 @@ class FeatureRecipe:
         self._gap_windows.add(window)
         self._runs_needed = True
         for a in aggs:
-            self._out(f"fe_transaction_days_rolling_{window}_{a}", F.col(f"__g{window}_{a}"))
+            self._out(f"fe_transaction_days_rolling_{window}_{a}", q(f"__g{window}_{a}"))
         return self
 
     def add_recent_gap(self, n: int) -> "FeatureRecipe":
@@ -216,26 +216,22 @@ class FeatureRecipe:
             raise ValueError(f"recent gaps beyond {_RUN_CAP} are not supported")
         self._recent_gaps.add(n)
         self._runs_needed = True
-        self._out(f"fe_recentPayDiffBeforePay_recent_{n}", F.col(f"__rg{n}"))
+        self._out(f"fe_recentPayDiffBeforePay_recent_{n}", q(f"__rg{n}"))
         return self
 
     def add_recent_diff(self, cols, interval: int = 1) -> "FeatureRecipe":
         """fe_recentDiff_interval_{n}_{col}: latest row minus the row n before it."""
         for c in cols:
             self._need_back(c, interval + 1)
-            self._out(f"fe_recentDiff_interval_{interval}_{c}",
-                      F.col(_b(1, c)) - F.col(_b(1 + interval, c)))
+            self._out(f"fe_recentDiff_interval_{interval}_{c}", f"{q(_b(1, c))} - {q(_b(1 + interval, c))}")
         return self
 
     def add_recent_mean(self, cols, window: int = 2) -> "FeatureRecipe":
         """fe_rollingMean_window_{n}_{col}: mean of the n latest rows, none skipped."""
         for c in cols:
             self._need_back(c, window)
-            vals = [F.col(_b(i, c)) for i in range(1, window + 1)]
-            total = vals[0]
-            for v in vals[1:]:
-                total = total + v
-            self._out(f"fe_rollingMean_window_{window}_{c}", total / F.lit(float(window)))
+            total = " + ".join(q(_b(i, c)) for i in range(1, window + 1))
+            self._out(f"fe_rollingMean_window_{window}_{c}", f"({total}) / {float(window)!r}")
         return self
 
     def add_columns(self, name_exprs) -> "FeatureRecipe":
@@ -250,8 +246,8 @@ class FeatureRecipe:
 
     def _stats_branch(self, df: DataFrame) -> DataFrame:
         k = self.spec.entity
-        aggs = list(self._aggs.values()) or [F.count(F.lit(1)).alias("__rows")]
-        return df.groupBy(k).agg(*aggs)
+        aggs = [F.expr(a) if isinstance(a, str) else a for a in self._aggs.values()]
+        return df.groupBy(k).agg(*(aggs or [F.count(F.lit(1)).alias("__rows")]))
 
     def _latest_branch(self, df: DataFrame) -> DataFrame | None:
         if not self._back_cols:
@@ -264,7 +260,7 @@ class FeatureRecipe:
         top = (df.select(k, sp.time, *sp.tiebreak, *cols)
                  .withColumn("__back", F.row_number().over(w))
                  .where(F.col("__back") <= depth))
-        aggs = [F.max(F.when(F.col("__back") == b, F.col(c))).alias(_b(b, c))
+        aggs = [F.expr(f"max(CASE WHEN `__back` = {b} THEN {q(c)} END) AS {q(_b(b, c))}")
                 for c in cols for b in range(1, depth + 1)]
         return top.groupBy(k).agg(*aggs)
 
@@ -280,7 +276,9 @@ class FeatureRecipe:
         for extra in (self._latest_branch(df), self._runs_branch(df)):
             if extra is not None:
                 out = out.join(extra, k, "left")
-        return out.select(k, *[e.alias(n) for n, e in self.outputs])
+        if all(isinstance(e, str) for _, e in self.outputs):
+            return out.selectExpr(q(k), *[f"{e} AS {q(n)}" for n, e in self.outputs])
+        return out.select(k, *[(F.expr(e) if isinstance(e, str) else e).alias(n) for n, e in self.outputs])
 
 
 def gap_summary(df: DataFrame, spec: PanelSpec, windows=(1,), recent=()) -> DataFrame:
@@ -378,6 +376,10 @@ def statement_recipe(spec: PanelSpec, continuous, categorical) -> FeatureRecipe:
     return r
 
 
+def _sql_str(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def wide_to_long(df: DataFrame, key, value_cols, text_cols=(), name_col="feature") -> DataFrame:
     """Unpivot feature columns to ``(key..., feature, value, text_value)`` rows.
 
@@ -388,12 +390,12 @@ def wide_to_long(df: DataFrame, key, value_cols, text_cols=(), name_col="feature
     items = []
     for c in value_cols:
         if c in text:
-            items.append(F.struct(F.lit(c).alias(name_col), F.lit(None).cast("double").alias("value"),
-                                  F.col(c).cast("string").alias("text_value")))
+            items.append(f"named_struct({_sql_str(name_col)}, {_sql_str(c)}, 'value', CAST(NULL AS DOUBLE), "
+                         f"'text_value', CAST({q(c)} AS STRING))")
         else:
-            items.append(F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("value"),
-                                  F.lit(None).cast("string").alias("text_value")))
-    return df.select(*keys, F.inline(F.array(*items)))
+            items.append(f"named_struct({_sql_str(name_col)}, {_sql_str(c)}, 'value', CAST({q(c)} AS DOUBLE), "
+                         f"'text_value', CAST(NULL AS STRING))")
+    return df.selectExpr(*[q(k) for k in keys], f"inline(array({', '.join(items)}))")
 
 
 def stats_long(df: DataFrame, key: str, measures, stat_cols: dict, name_col="measure") -> DataFrame:
@@ -402,7 +404,8 @@ def stats_long(df: DataFrame, key: str, measures, stat_cols: dict, name_col="mea
     ``stat_cols`` maps an output column to a template such as
     ``"fe_group_max_key_ID_{m}"``; each measure gives one row.
     """
-    items = [F.struct(F.lit(m).alias(name_col),
-                      *[F.col(tpl.format(m=m)).cast("double").alias(out) for out, tpl in stat_cols.items()])
-             for m in measures]
-    return df.select(key, F.inline(F.array(*items)))
+    items = []
+    for m in measures:
+        fields = ", ".join(f"{_sql_str(out)}, CAST({q(tpl.format(m=m))} AS DOUBLE)" for out, tpl in stat_cols.items())
+        items.append(f"named_struct({_sql_str(name_col)}, {_sql_str(m)}, {fields})")
+    return df.selectExpr(q(key), f"inline(array({', '.join(items)}))")

@@ -56,5 +56,9 @@ def test_latest_statement(spark, odd_dir, raw):
 def test_recipe_is_order_free(spark, small_dir):
     a = features.feature_recipe(spark, small_dir)
     b = features.recipe_long(features.recipe_wide(features.train_statements(spark, small_dir).repartition(5)))
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
+    pa = a.toPandas().set_index(["customer_ID", "feature"]).sort_index()
+    pb = b.toPandas().set_index(["customer_ID", "feature"]).sort_index()
+    assert pa.index.equals(pb.index)
+    # sums in another order may differ in the last bits only
+    assert np.allclose(pa["value"].to_numpy(float), pb["value"].to_numpy(float), equal_nan=True, rtol=1e-9, atol=1e-9)
+    assert (pa["text_value"].astype(str) == pb["text_value"].astype(str)).all()
