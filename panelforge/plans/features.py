@@ -281,3 +281,10 @@ SELECT customer_ID, S_2,
        CAST(S_2 - lag(S_2) OVER (PARTITION BY customer_ID ORDER BY S_2) AS INTEGER) AS gap_days
 FROM train_statements
 """
+
+DROP_CONSTANT_COLUMNS_SQL = (
+    "SELECT 'fe_nullCount_' || col AS column_name, max(n) <> min(n) AS kept FROM (\n" + NULL_COUNTS_SQL.replace(
+        "SELECT customer_ID, col AS \"column\", CAST(n AS BIGINT) AS null_count FROM (",
+        "SELECT customer_ID, col, n FROM (", 1)
+    + "\n) GROUP BY col"
+)

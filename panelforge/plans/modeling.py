@@ -538,3 +538,16 @@ def pluggable_learner_cv(spark: SparkSession, data_dir: str, make_estimator=None
 
 def fold_index(n: int) -> np.ndarray:
     return np.arange(n)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+FREQUENCY_ENCODE_SQL = """
+WITH tot AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM train_statements),
+f63 AS (SELECT D_63 AS v, count(*) / any_value(tot.n) AS f FROM train_statements, tot
+        WHERE D_63 IS NOT NULL GROUP BY D_63),
+f64 AS (SELECT D_64 AS v, count(*) / any_value(tot.n) AS f FROM train_statements, tot
+        WHERE D_64 IS NOT NULL GROUP BY D_64)
+SELECT t.customer_ID, t.S_2, f63.f AS fe_freq_enc_D_63, f64.f AS fe_freq_enc_D_64
+FROM test_statements t LEFT JOIN f63 ON t.D_63 = f63.v LEFT JOIN f64 ON t.D_64 = f64.v
+"""

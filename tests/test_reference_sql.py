@@ -6,10 +6,10 @@ import os
 import duckdb
 import pytest
 
-from panelforge.plans import blending, cleaning, features, importance, profiling, scoring
+from panelforge.plans import blending, cleaning, features, importance, modeling, profiling, scoring
 
 CASES = {
-    features: ["null_counts", "statement_count", "gap_stats", "rolling_gap_stats", "recent_gaps",
+    features: ["null_counts", "drop_constant_columns", "statement_count", "gap_stats", "rolling_gap_stats", "recent_gaps",
                "customer_quantile", "custom_entity_aggregate", "gap_days"],
     cleaning: ["statement_scan", "range_filter_statements", "restrict_to_labelled", "attach_labels",
                "union_train_test_panel", "quantize_measure", "map_category_codes", "denoise_statements",
@@ -23,6 +23,7 @@ CASES = {
     profiling: ["value_histogram", "bucket_profile", "null_profile", "null_drift", "nulls_by_month",
                 "describe_columns", "target_rate_by_code"],
     blending: ["blend_submissions"],
+    modeling: ["frequency_encode"],
 }
 PARAMS = [(m, n) for m, names in CASES.items() for n in names]
 
