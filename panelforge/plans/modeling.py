@@ -10,7 +10,6 @@ fitted stage is kept and applied unchanged to new customers.
 from __future__ import annotations
 
 import json
-import os
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -27,7 +26,7 @@ from panelforge.operators.entity import FeatureRecipe
 from panelforge.operators.ranking import sample_keys, stratified_folds
 from panelforge.operators.selection import null_shares
 from panelforge.plans.features import recipe_wide, train_statements
-from panelforge.session import local_path, new_run_dir
+from panelforge.session import new_run_dir
 from panelforge.sources.statements import read_statements
 from panelforge.spec import (CONTINUOUS, D63_CODES, D64_CODES, D64_MISSING_CODE, DATE, FAMILIES, KEY,
                              STATEMENT_SPEC, StatementTables, TEXT_CODES)
@@ -176,16 +175,28 @@ class FamilyEmbeddingsModel:
         return names + (svd.names if svd else [])
 
     def transform(self, wide: DataFrame) -> DataFrame:
-        """Append every family's cluster and component columns in one projection."""
-        z_exprs = []
+        """Append every family's cluster and component columns.
+
+        Three narrow projections: standardized inputs packed into one array
+        per family, then distances and projections over that array, then the
+        nearest-centre ids from the distances.
+        """
+        packed = []
         for fam, (scaler, km, svd) in self.stages.items():
-            z_exprs += scaler.exprs()
-        zdf = wide.select("*", *z_exprs)
-        out = []
+            z = [e for e in scaler.exprs()]
+            packed.append(F.array(*z).alias(f"__zx_{fam}"))
+        zdf = wide.select("*", *packed)
+        outs, names = [], []
         for fam, (scaler, km, svd) in self.stages.items():
-            out += km.exprs() + (svd.exprs() if svd else [])
-        z_names = {f"__z_{c}" for _, (s, _, _) in self.stages.items() for c in s.cols}
-        return zdf.select(*[c for c in wide.columns], *out).drop(*[c for c in z_names if c in wide.columns])
+            arr = f"`__zx_{fam}`"
+            outs += km.distance_exprs(arr) + (svd.exprs(arr) if svd else [])
+        step = zdf.select(*wide.columns, *outs)
+        ids = [km.id_expr() for _, (_, km, _) in self.stages.items()]
+        rest = [c for c in step.columns if c not in wide.columns]
+        ordered = []
+        for fam in self.stages:
+            ordered += self.columns(fam)
+        return step.select(*wide.columns, *ids, *[c for c in rest]).select(*wide.columns, *ordered)
 
     def to_dict(self):
         return {f: {"scaler": s.to_dict(), "kmeans": k.to_dict(), "svd": v.to_dict() if v else None}
@@ -260,12 +271,16 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- learners ------------------------------------------------------------------
 
-# Rounds actually run locally; the preset's 6,000 rounds are a parameter.
-LOCAL_ROUNDS = 60
+# Rounds and depth actually run; the preset's 6,000 rounds of about 100 leaves
+# are parameters of BoostedPreset.  Each Spark boosting round costs a few
+# jobs, so thousands of rounds are only worth it on a cluster with real data.
+LOCAL_ROUNDS = 40
+LOCAL_DEPTH = 4
+SELECTION_ROUNDS = 20
 
 
-def default_preset(rounds: int = LOCAL_ROUNDS) -> learners.BoostedPreset:
-    return learners.BoostedPreset(rounds=rounds, max_depth=5, min_rows_per_leaf=5)
+def default_preset(rounds: int = LOCAL_ROUNDS, depth: int = LOCAL_DEPTH) -> learners.BoostedPreset:
+    return learners.BoostedPreset(rounds=rounds, max_depth=depth, min_rows_per_leaf=5)
 
 
 def _with_folds(table: DataFrame, n_splits=5, seed=0) -> DataFrame:
@@ -324,7 +339,7 @@ def _selected(table: DataFrame, n: int = 2000, fraction: float = 0.3, seed: int
     drawn = sample_keys(table.select(KEY), KEY, fraction, seed)
     sample = table.join(drawn, KEY, "left_semi")
     data = learners.balance_weights(_design(sample, feats, extra=["target"]), "target")
-    model = (preset or default_preset()).estimator(label_col="target").fit(data)
+    model = (preset or default_preset(rounds=SELECTION_ROUNDS)).estimator(label_col="target").fit(data)
     imps = sorted(learners.importances(model, feats), key=lambda t: (-t[1], t[0]))[:n]
     return imps
 
@@ -388,11 +403,8 @@ def _write_reports(spark, run, models, feats, oof):
     scores = metrics.rank_score(comp, ["fold"])
     auc = metrics.binary_auc_value(oof, "score", "target")
     report = {"folds": {str(r["fold"]): r["rank_score"] for r in scores.collect()}, "auc": auc}
-    lp = local_path(run)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
-        with open(os.path.join(lp, "scores.json"), "x") as fh:
-            json.dump(report, fh)
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode(
+        "errorifexists").text(f"{run}/scores")
     return report
 
 
@@ -453,8 +465,8 @@ def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = Fals
     """The whole training entry point in a fresh run folder; returns the submission rows.
 
     A run never reuses a folder: it starts in a new one, and only a finished
-    run writes its ``_SUCCESS`` marker, so readers of the latest complete run
-    never see the outputs of a stopped one.
+    run writes its ``completed`` marker, so readers of the latest complete
+    run never see the outputs of a stopped one.
     """
     from panelforge.sources.files import write_csv
     run = out_dir or new_run_dir(spark, "train_and_predict_run")
@@ -464,9 +476,7 @@ def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = Fals
         return spark.createDataFrame([], "customer_ID string, prediction double")
     sub = _persist(_predict(spark, data_dir, run, stages, models, feats), f"{run}/submission_rows")
     write_csv(sub.orderBy(KEY), f"{run}/submission")
-    lp = local_path(run)
-    if lp is not None:
-        open(os.path.join(lp, "_SUCCESS"), "x").close()
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("errorifexists").text(f"{run}/completed")
     return sub
 
 
