@@ -85,7 +85,7 @@ def _safe_div_sql(a: str, b: str) -> str:
 
 
 # Statistics that the last-minus / last-over blocks compare the latest value to,
-# in the project's output order.
+# in output order.
 LAST_COMPARE_ORDER = ("first", "mean", "std", "max", "min")
 
 
@@ -94,7 +94,7 @@ class FeatureRecipe:
     """A declarative list of per-entity feature blocks.
 
     Each ``add_*`` method appends one block and names its output columns the
-    way the project names them.  :meth:`transform` compiles all blocks into
+    way the statement recipe names them.  :meth:`transform` compiles all blocks into
     one plan; blocks never recompute what another block already aggregates.
     """
 
@@ -358,7 +358,7 @@ def gap_summary(df: DataFrame, spec: PanelSpec, windows=(1,), recent=()) -> Data
 
 
 def statement_recipe(spec: PanelSpec, continuous, categorical) -> FeatureRecipe:
-    """The project's fifteen-block recipe over continuous and categorical columns."""
+    """The fifteen-block statement recipe over continuous and categorical columns."""
     r = FeatureRecipe(spec)
     r.add_stats(continuous, ("max", "min", "std", "mean", "last"))
     r.add_last_minus(continuous)

@@ -46,7 +46,7 @@ def balance_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame
 
 @dataclass
 class BoostedPreset:
-    """Boosted-tree settings of the project, mapped to ``GBTClassifier``.
+    """Boosted-tree settings of the statement model, mapped to ``GBTClassifier``.
 
     learning rate -> stepSize, rounds -> maxIter, feature fraction ->
     featureSubsetStrategy, bagging fraction -> subsamplingRate, min rows per

@@ -1,6 +1,6 @@
 """Encoding, embedding, selection, training and scoring jobs.
 
-The training flow follows the project: per-customer recipe features, per-family
+The training flow: per-customer recipe features, per-family
 k-means clusters and SVD components, target encodings of the latest text
 codes, gain-based feature selection on a customer sample, five stratified
 folds of boosted trees, out-of-fold scores, fold-averaged test scores.  Every

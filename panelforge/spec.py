@@ -57,7 +57,7 @@ MEASURES = (
     "S_3 S_5 S_6 S_7 S_11 S_15 S_18 S_20 S_22 S_23"
 ).split()
 
-# Categorical statement columns of the project (its constant list).
+# Categorical statement columns.
 CATEGORICAL = (
     "B_30", "B_38", "D_114", "D_116", "D_117", "D_120", "D_126",
     "D_63", "D_64", "D_66", "D_68",
@@ -87,7 +87,7 @@ def categorical_columns(columns, categorical=CATEGORICAL) -> list[str]:
 
 CONTINUOUS = continuous_measures()
 
-# Noise codes of blurred measures, as the project recovers them: the stored
+# Noise codes of blurred measures: the stored
 # value is (code - k) / d plus a small noise, so code = floor((x + k/d) * d).
 # Entries are column: (d, k); k is 0 unless given.  Family P is not blurred.
 NOISE_CODES: dict[str, tuple[int, int]] = {

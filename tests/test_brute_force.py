@@ -37,7 +37,7 @@ def test_last_values_and_recent(spark, odd_dir, raw):
         assert (lv[f"fe_group_last_key_ID_{c}"].astype(str) == g[c].last().reindex(lv.index).astype(str)).all()
     rd = features.recent_diff(spark, odd_dir).toPandas().set_index("customer_ID").sort_index()
     rm = features.recent_mean(spark, odd_dir).toPandas().set_index("customer_ID").sort_index()
-    for c in CONTINUOUS[:12]:
+    for c in CONTINUOUS:
         d = g[c].apply(lambda s: s.iloc[-1] - s.iloc[-2] if len(s) > 1 else np.nan)
         m = g[c].apply(lambda s: s.iloc[-2:].mean(skipna=False) if len(s) > 1 else np.nan)
         assert np.allclose(rd[f"fe_recentDiff_interval_1_{c}"].to_numpy(float), d.to_numpy(float), equal_nan=True)
