@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.operators.ranking import ranked_running
+from panelforge.operators.ranking import join_null_safe, ranked_running
 
 
 def running_weights(df: DataFrame, group_cols, score: str, label: str, key: str,
@@ -40,7 +40,7 @@ def rank_components(df: DataFrame, group_cols, score: str, label: str, key: str,
     pos = (F.col(label) == 1).cast("long")
     totals = r.groupBy(*group_cols).agg(
         F.sum(pos).alias("P"), F.sum(1 - pos).alias("N"), F.sum("weight").alias("W"))
-    j = r.join(totals, list(group_cols), "inner")
+    j = join_null_safe(r, totals, list(group_cols))
     P, W = F.col("P").cast("double"), F.col("W").cast("double")
     contrib = F.col("weight") * (F.col("cum_pos") / P - F.col("cum_weight") / W)
     agg = j.groupBy(*group_cols).agg(

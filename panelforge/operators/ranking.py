@@ -16,6 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the keys appear once."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"__rk_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__rk_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"__rk_{k}" for k in keys])
+
+
 def _num_buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return int(buckets)
@@ -48,7 +59,7 @@ def ranked_running(df: DataFrame, order: list[Column], partition_cols=(), sums:
     running = inside.rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", F.row_number().over(inside).alias("__rn"),
                           *[F.sum(v).over(running).alias(f"__r{v}") for v in vals])
-    out = local.join(offsets, [*parts, "__bkt"], "inner")
+    out = join_null_safe(local, offsets, [*parts, "__bkt"])
     out = out.withColumn(position, (F.col("__on") + F.col("__rn")).cast("long"))
     for name in sums:
         v = f"__v_{name}"

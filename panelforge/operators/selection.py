@@ -65,7 +65,11 @@ def null_shares(df: DataFrame, columns) -> DataFrame:
     cols = list(columns)
     if not cols:
         return df.sparkSession.createDataFrame([], "feature string, null_share double")
-    shares = df.agg(*[F.avg(null_or_nan(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)])
+    def missing(c):
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            return null_or_nan(c)
+        return F.col(c).isNull()
+    shares = df.agg(*[F.avg(missing(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)])
     items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"s{i}").alias("null_share"))
                       for i, c in enumerate(cols)])
     return shares.select(F.inline(items))
@@ -73,6 +77,5 @@ def null_shares(df: DataFrame, columns) -> DataFrame:
 
 def select_by_null_rate(df: DataFrame, columns=None, threshold: float = 0.5, prefix: str = "fe_") -> DataFrame:
     """Columns whose share of nulls is strictly below ``threshold``."""
-    cols = columns or [c for c in df.columns if c.startswith(prefix)
-                       and isinstance(df.schema[c].dataType, T.NumericType)]
+    cols = columns or [c for c in df.columns if c.startswith(prefix)]
     return null_shares(df, cols).where(F.col("null_share") < threshold)

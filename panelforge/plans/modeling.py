@@ -355,7 +355,7 @@ def select_by_gain(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFra
 def select_by_null_rate(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Recipe features present (not null, not NaN) for at least half of the customers."""
     wide = recipe_wide(train_statements(spark, data_dir))
-    feats = learners.numeric_features(wide)
+    feats = [c for c in wide.columns if c.startswith("fe_")]
     return null_shares(wide, feats).where(F.col("null_share") < threshold)
 
 
@@ -365,9 +365,10 @@ def select_by_lasso(spark: SparkSession, data_dir: str, alpha: float = 1.0, thre
     table = recipe_wide(train_statements(spark, data_dir)).join(labels, KEY, "inner")
     run = new_run_dir(spark, "select_by_lasso")
     table = _persist(table, f"{run}/training_rows")
-    feats = learners.numeric_features(table)
+    feats = [c for c in table.columns if c.startswith("fe_")]
+    numeric = set(learners.numeric_features(table))
     shares = {r["feature"]: r["null_share"] for r in null_shares(table, feats).collect()}
-    dense = [f for f in feats if shares.get(f) == 0.0]
+    dense = [f for f in feats if f in numeric and shares.get(f) == 0.0]
     keep = set(f for f in feats if shares.get(f) is not None and shares[f] < threshold)
     if dense:
         data = learners.assemble(table, dense, keep=["target"]).withColumn("target", F.col("target").cast("double"))

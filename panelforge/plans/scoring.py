@@ -111,12 +111,13 @@ t AS (SELECT {group},
              CAST(sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS DOUBLE) AS N,
              CAST(sum(weight) AS DOUBLE) AS W
       FROM src GROUP BY {group}),
-m AS (SELECT {group}, any_value(P) AS P, any_value(N) AS N, any_value(W) AS W,
+m AS (SELECT {", ".join(f"r.{g.strip()} AS {g.strip()}" for g in group.split(","))}, any_value(P) AS P, any_value(N) AS N, any_value(W) AS W,
              sum(CASE WHEN label = 1 AND cw <= floor(0.04 * W) THEN 1 ELSE 0 END) AS cap,
              sum(CASE WHEN label = 1 AND cw / W <= 0.04 THEN 1 ELSE 0 END) AS cap_ratio,
              sum(weight * (cp / P - cw / W)) AS G,
              sum(weight * (bcp / P - bcw / W)) AS G_best
-      FROM r JOIN t USING ({group}) GROUP BY {group})
+      FROM r JOIN t ON {" AND ".join(f"r.{g.strip()} IS NOT DISTINCT FROM t.{g.strip()}" for g in group.split(","))}
+      GROUP BY {", ".join(f"r.{g.strip()}" for g in group.split(","))})
 SELECT {group}, {select} FROM m
 """
 

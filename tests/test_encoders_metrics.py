@@ -114,3 +114,11 @@ def test_folds_and_sample(spark):
     assert len(drawn) == round(0.3 * 103)
     drawn2 = sample_keys(df.repartition(5), "customer_ID", 0.3, 0).collect()
     assert sorted(r[0] for r in drawn) == sorted(r[0] for r in drawn2)
+
+
+def test_null_group_keeps_its_rows(spark):
+    rows = [(None, i, float(i)) for i in range(5)] + [("g", i, float(i)) for i in range(3)]
+    df = spark.createDataFrame(rows, "grp string, id int, score double")
+    got = ranked_running(df, [F.col("score").desc(), F.col("id")], partition_cols=["grp"]).collect()
+    assert len(got) == 8
+    assert sorted(r["position"] for r in got if r["grp"] is None) == [1, 2, 3, 4, 5]
