@@ -134,10 +134,11 @@ class FeatureRecipe:
         """fe_group_{name}_key_ID_{col} for user aggregates.
 
         ``funcs`` maps a name to a function ``Column -> aggregate Column``
-        (e.g. ``lambda x: F.max(x) - F.min(x)``) or to a statistic name known
-        to :func:`aggregate_expr`.  Column functions stay inside the JVM and
-        are partially aggregated; per-entity Python is available separately
-        through :func:`entity_apply`.
+        (e.g. ``lambda x: F.max(x) - F.min(x)``, or an order-aware one built
+        on ``max_by``/``min_by`` over ``spec.order_key()``) or to a statistic
+        name known to :func:`aggregate_sql`.  Such functions stay inside the
+        JVM and are partially aggregated, so an entity with a third of all
+        rows never has to fit in one task.
         """
         for name, fn in funcs.items():
             for c in cols:
