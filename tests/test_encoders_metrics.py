@@ -122,3 +122,23 @@ def test_null_group_keeps_its_rows(spark):
     got = ranked_running(df, [F.col("score").desc(), F.col("id")], partition_cols=["grp"]).collect()
     assert len(got) == 8
     assert sorted(r["position"] for r in got if r["grp"] is None) == [1, 2, 3, 4, 5]
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+    from panelforge.operators.ranking import exact_quantiles
+    rng = np.random.default_rng(1)
+    # group "hot" holds most rows and a heavily repeated value; "one" has a single value
+    hot = [("hot", i, float(v)) for i, v in enumerate(np.where(rng.random(400) < 0.4, 1.0, rng.normal(size=400)))]
+    rows = hot + [("one", 1000, 3.0), ("few", 1001, 1.0), ("few", 1002, 4.0), ("few", 1003, None)]
+    df = spark.createDataFrame(rows, "g string, pos long, x double")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        got = {r["g"]: (r["q25"], r["q50"], r["q75"])
+               for r in exact_quantiles(df, ["g"], "x", (0.25, 0.5, 0.75), tiebreak=("pos",)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for g in ("hot", "one", "few"):
+        vals = np.array([r[2] for r in rows if r[0] == g and r[2] is not None])
+        exp = np.quantile(vals, [0.25, 0.5, 0.75])
+        assert np.allclose(got[g], exp, atol=1e-12), (g, got[g], exp)

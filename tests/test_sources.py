@@ -34,7 +34,9 @@ def test_csv_round_trip_and_prediction_folder(spark, tmp_path):
     back = files.read_csv(spark, f"{root}/m1/submission", schema="customer_ID string, prediction double")
     assert sorted(map(tuple, back.collect())) == [("a", 0.25), ("b", 0.5)]
     preds = files.read_prediction_files(spark, root)
-    assert preds.select("file_path").distinct().count() == 2
+    # each sink folder may hold several part files; there are two folders
+    folders = {r["file_path"].rsplit("/", 1)[0] for r in preds.select("file_path").distinct().collect()}
+    assert len(folders) == 2
     assert preds.count() == 4
 
 
