@@ -30,8 +30,12 @@ def numeric_features(df: DataFrame, prefix: str = "fe_", exclude=()) -> list[str
 
 def assemble(df: DataFrame, features, keep=(), out: str = "features") -> DataFrame:
     """``keep`` columns plus a dense vector of ``features`` (missing -> sentinel)."""
-    filled = df.select(*keep, *[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
-                                           F.lit(MISSING_SENTINEL)).alias(c) for c in features])
+    def q(c):
+        return "`" + c.replace("`", "``") + "`"
+    fill = f"CAST({MISSING_SENTINEL!r} AS DOUBLE)"
+    filled = df.selectExpr(*[q(k) for k in keep],
+                           *[f"coalesce(nanvl(CAST({q(c)} AS DOUBLE), CAST(NULL AS DOUBLE)), {fill}) AS {q(c)}"
+                             for c in features])
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(filled).select(*keep, out)
 
 

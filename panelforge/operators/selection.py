@@ -60,19 +60,28 @@ class ConstantColumnModel:
         return cls(d["kept"], d["keep"])
 
 
+def _q(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
 def null_shares(df: DataFrame, columns) -> DataFrame:
-    """``(feature, null_share)`` for each column; NaN counts as null."""
+    """``(feature, null_share)`` for each column; NaN counts as null.
+
+    One aggregation over all columns, declared as SQL text, then an unpivot
+    of the single result row.
+    """
     cols = list(columns)
     if not cols:
         return df.sparkSession.createDataFrame([], "feature string, null_share double")
+
     def missing(c):
         if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            return null_or_nan(c)
-        return F.col(c).isNull()
-    shares = df.agg(*[F.avg(missing(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)])
-    items = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"s{i}").alias("null_share"))
-                      for i, c in enumerate(cols)])
-    return shares.select(F.inline(items))
+            return f"({_q(c)} IS NULL OR isnan({_q(c)}))"
+        return f"({_q(c)} IS NULL)"
+    shares = df.agg(*[F.expr(f"avg(CAST({missing(c)} AS DOUBLE)) AS `s{i}`") for i, c in enumerate(cols)])
+    items = ", ".join("named_struct('feature', '" + c.replace("'", "\\'") + f"', 'null_share', `s{i}`)"
+                      for i, c in enumerate(cols))
+    return shares.selectExpr(f"inline(array({items}))")
 
 
 def select_by_null_rate(df: DataFrame, columns=None, threshold: float = 0.5, prefix: str = "fe_") -> DataFrame:
