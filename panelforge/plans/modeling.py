@@ -288,6 +288,20 @@ def _with_folds(table: DataFrame, n_splits=5, seed=0) -> DataFrame:
     return table.join(folds, KEY, "inner")
 
 
+def _fold_training_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Recipe rows of labelled customers with ``target`` and ``fold``, written to ``run``.
+
+    Folds are dealt over the labelled customers that have statements, found
+    from the key column alone, so the wide recipe is computed only once.
+    """
+    labels = _labels(spark, data_dir)
+    statements = _statements(spark, data_dir, "train")
+    members = statements.select(KEY).distinct().join(labels, KEY, "inner")
+    folds = stratified_folds(members, KEY, "target", 5, 0).select(KEY, "target", "fold")
+    wide = _text_as_codes(recipe_wide(statements))
+    return _persist(wide.join(folds, KEY, "inner"), f"{run}/training_rows")
+
+
 def _design(table: DataFrame, features, extra=()):
     return learners.assemble(table, features, keep=[KEY, *extra])
 
@@ -295,9 +309,7 @@ def _design(table: DataFrame, features, extra=()):
 def boosted_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted trees trained on folds 1-4 and validated on fold 0; fold-0 predictions."""
     run = out_dir or new_run_dir(spark, "boosted_classifier")
-    labels = _labels(spark, data_dir)
-    wide = _text_as_codes(recipe_wide(_statements(spark, data_dir, "train"))).join(labels, KEY, "inner")
-    table = _persist(_with_folds(wide), f"{run}/training_rows")
+    table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table, exclude=["fe_group_last_key_ID_D_63", "fe_group_last_key_ID_D_64"])
     data = _design(table, feats, extra=["target", "fold"]).withColumn("is_valid", F.col("fold") == 0)
     model = learners.fit_with_validation(data, default_preset(), label="target")
@@ -412,9 +424,7 @@ def _write_reports(spark, run, models, feats, oof):
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated boosted trees; one out-of-fold score per labelled customer."""
     run = new_run_dir(spark, "out_of_fold_scores")
-    labels = _labels(spark, data_dir)
-    wide = _text_as_codes(recipe_wide(_statements(spark, data_dir, "train"))).join(labels, KEY, "inner")
-    table = _persist(_with_folds(wide), f"{run}/training_rows")
+    table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
     models, oof = _fit_folds(table, feats, default_preset(), run)
     return _persist(oof, f"{run}/oof").select(KEY, F.col("score").alias("target"))
@@ -452,9 +462,7 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the five fold models' probabilities for each test customer."""
     run = new_run_dir(spark, "fold_average_scores")
-    labels = _labels(spark, data_dir)
-    wide = _text_as_codes(recipe_wide(_statements(spark, data_dir, "train"))).join(labels, KEY, "inner")
-    table = _persist(_with_folds(wide), f"{run}/training_rows")
+    table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
     models, _ = _fit_folds(table, feats, default_preset(), run)
     test = _persist(_text_as_codes(recipe_wide(_statements(spark, data_dir, "test"))), f"{run}/test_features")
@@ -530,9 +538,7 @@ def pluggable_learner_cv(spark: SparkSession, data_dir: str, make_estimator=None
     default).  Returns ``(fold, score)`` rows, fold NULL for the pooled rows.
     """
     run = new_run_dir(spark, "pluggable_learner_cv")
-    labels = _labels(spark, data_dir)
-    wide = _text_as_codes(recipe_wide(_statements(spark, data_dir, "train"))).join(labels, KEY, "inner")
-    table = _persist(_with_folds(wide), f"{run}/training_rows")
+    table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
     scaler = emb.StandardizeImpute(feats, fill="zero").fit(table)
     data = learners.assemble(scaler.transform(table, keep=[KEY, "target", "fold"]), feats,
