@@ -142,3 +142,19 @@ def test_exact_quantiles_match_numpy(spark):
         vals = np.array([r[2] for r in rows if r[0] == g and r[2] is not None])
         exp = np.quantile(vals, [0.25, 0.5, 0.75])
         assert np.allclose(got[g], exp, atol=1e-12), (g, got[g], exp)
+
+
+def test_fold_table_covers_labelled_customers_once(spark, small_dir):
+    from panelforge.plans import modeling
+    from panelforge.session import new_run_dir
+
+    table = modeling._fold_training_rows(spark, small_dir, new_run_dir(spark, "fold-table-test"))
+    assert table.columns[-2:] == ["target", "fold"]
+    labels = spark.read.parquet(f"{small_dir}/statement_labels.parquet").select("customer_ID")
+    keys = spark.read.parquet(f"{small_dir}/train_statements.parquet").select("customer_ID").distinct()
+    expected = sorted(r[0] for r in keys.join(labels, "customer_ID").collect())
+    rows = table.select("customer_ID", "target", "fold").collect()
+    assert sorted(r["customer_ID"] for r in rows) == expected
+    for label in (0, 1):
+        sizes = [sum(1 for r in rows if r["target"] == label and r["fold"] == f) for f in range(5)]
+        assert max(sizes) - min(sizes) <= 1
