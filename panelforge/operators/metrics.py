@@ -20,27 +20,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.operators.ranking import join_null_safe, ranked_running
+from panelforge.operators.ranking import ranked_running
 
 
 def running_weights(df: DataFrame, group_cols, score: str, label: str, key: str,
                     neg_weight: int = 20) -> DataFrame:
-    """Add ``weight``, ``position``, ``cum_weight`` and ``cum_pos`` per group."""
+    """Add ``weight``, ``position``, ``cum_weight``, ``cum_pos`` and the group's ``P``, ``N`` and ``W``."""
     w = F.when(F.col(label) == 0, F.lit(neg_weight)).otherwise(F.lit(1)).cast("long")
     base = df.withColumn("weight", w)
+    pos = (F.col(label) == 1).cast("long")
     return ranked_running(base, [F.col(score).desc(), F.col(key).asc()], partition_cols=group_cols,
-                          sums={"cum_weight": F.col("weight"),
-                                "cum_pos": (F.col(label) == 1).cast("long")})
+                          sums={"cum_weight": F.col("weight"), "cum_pos": pos},
+                          totals={"P": pos, "N": 1 - pos, "W": F.col("weight")})
 
 
 def rank_components(df: DataFrame, group_cols, score: str, label: str, key: str,
                     neg_weight: int = 20, cutoff: float = 0.04) -> DataFrame:
     """Per group: P, N, W, capture counts, raw Gini sum and both normalisers."""
-    r = running_weights(df, group_cols, score, label, key, neg_weight)
-    pos = (F.col(label) == 1).cast("long")
-    totals = r.groupBy(*group_cols).agg(
-        F.sum(pos).alias("P"), F.sum(1 - pos).alias("N"), F.sum("weight").alias("W"))
-    j = join_null_safe(r, totals, list(group_cols))
+    j = running_weights(df, group_cols, score, label, key, neg_weight)
     P, W = F.col("P").cast("double"), F.col("W").cast("double")
     contrib = F.col("weight") * (F.col("cum_pos") / P - F.col("cum_weight") / W)
     agg = j.groupBy(*group_cols).agg(

@@ -15,6 +15,8 @@ from decimal import ROUND_HALF_EVEN, Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.session import stored
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the keys appear once."""
@@ -34,38 +36,43 @@ def _num_buckets(df: DataFrame, buckets: int | None) -> int:
 
 
 def ranked_running(df: DataFrame, order: list[Column], partition_cols=(), sums: dict | None = None,
-                   position: str = "position", buckets: int | None = None) -> DataFrame:
+                   position: str = "position", buckets: int | None = None, totals: dict | None = None) -> DataFrame:
     """Add ``position`` (1-based) and running ``sums`` in ``order`` per group.
 
     ``order`` must be a total order within each group (end it with a unique
     column).  ``sums`` maps an output name to a numeric column; each output is
     the sum over the group's rows up to and including the current row.
+    ``totals`` maps further output names to columns summed over the whole group.
+
+    The range-partitioned rows are written once with their bucket number, since
+    a second evaluation of the range exchange may pick other boundaries.
     """
-    sums = sums or {}
+    sums, totals = sums or {}, totals or {}
     parts = list(partition_cols)
     n = _num_buckets(df, buckets)
-    vals = {f"__v_{name}": col for name, col in sums.items()}
+    vals = {f"__v_{name}": col for name, col in {**sums, **totals}.items()}
     base = df.select("*", *[c.alias(v) for v, c in vals.items()])
-    ranged = base.repartitionByRange(n, *[F.col(p) for p in parts], *order).withColumn(
-        "__bkt", F.spark_partition_id())
-    totals = ranged.groupBy(*parts, "__bkt").agg(
+    ranged = stored(base.repartitionByRange(n, *[F.col(p) for p in parts], *order)
+                    .withColumn("__bkt", F.spark_partition_id()), "ranked")
+    per_bucket = ranged.groupBy(*parts, "__bkt").agg(
         F.count(F.lit(1)).alias("__bn"), *[F.sum(v).alias(f"__bs{v}") for v in vals])
-    prior = Window.partitionBy(*parts).orderBy("__bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    group = Window.partitionBy(*parts)
+    prior = group.orderBy("__bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
         *parts, "__bkt",
         F.coalesce(F.sum("__bn").over(prior), F.lit(0)).alias("__on"),
-        *[F.coalesce(F.sum(f"__bs{v}").over(prior), F.lit(0)).alias(f"__o{v}") for v in vals])
+        *[F.coalesce(F.sum(f"__bs__v_{name}").over(prior), F.lit(0)).alias(f"__o__v_{name}") for name in sums],
+        *[F.sum(f"__bs__v_{name}").over(group).alias(f"__t__v_{name}") for name in totals])
     inside = Window.partitionBy(*parts, "__bkt").orderBy(*order)
     running = inside.rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", F.row_number().over(inside).alias("__rn"),
-                          *[F.sum(v).over(running).alias(f"__r{v}") for v in vals])
+                          *[F.sum(f"__v_{name}").over(running).alias(f"__r__v_{name}") for name in sums])
     out = join_null_safe(local, offsets, [*parts, "__bkt"])
-    out = out.withColumn(position, (F.col("__on") + F.col("__rn")).cast("long"))
-    for name in sums:
-        v = f"__v_{name}"
-        out = out.withColumn(name, F.col(f"__o{v}") + F.col(f"__r{v}"))
-    drop = ["__bkt", "__rn", "__on", *vals, *[f"__o{v}" for v in vals], *[f"__r{v}" for v in vals]]
-    return out.drop(*drop)
+    kept = [c for c in df.columns if c not in {position, *sums, *totals}]
+    return out.select(
+        *kept, (F.col("__on") + F.col("__rn")).cast("long").alias(position),
+        *[(F.col(f"__o__v_{name}") + F.col(f"__r__v_{name}")).alias(name) for name in sums],
+        *[F.col(f"__t__v_{name}").alias(name) for name in totals])
 
 
 def seeded_hash(seed: int, *cols) -> Column:

@@ -8,11 +8,10 @@ fresh temporary folder and register it as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "panelforge.output.dir"
 
@@ -71,16 +70,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return path
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
 
-
-def ensure_local_dir(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
+    Every later use sees the same rows in the same files: a lost executor costs a
+    re-read, and two uses of a sampled or randomly partitioned table cannot disagree.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/panelforge-tables/{job}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
