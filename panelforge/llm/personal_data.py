@@ -299,10 +299,20 @@ def tagged_spans(texts: list[str], net: SpanTagger) -> list[list[tuple[int, str,
     return out
 
 
+def mask(text: str, spans: list[tuple[int, str, int]]) -> str:
+    """The text with each span, or each run of overlapping spans, replaced by the first one's kind."""
+    out, free = [], 0
+    for a, kind, b in spans:
+        if a >= free:
+            out += [text[free:a], f"[{kind.upper()}]"]
+        free = max(free, b)
+    return "".join(out) + text[free:]
+
+
 def find_personal_data(docs: DataFrame, net: SpanTagger | None, id_col: str = "doc_id", text_col: str = "text",
-                       keep=()) -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, ``patterns`` and ``spans``, arrays of ``(start, kind, end)``, and the
-    columns named in ``keep``.
+                       keep=(), masked: bool = False) -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, the columns named in ``keep``, and ``patterns`` and ``spans``, arrays of
+    ``(start, kind, end)``.  With ``masked`` comes a column ``masked``, the text with each span replaced by its kind.
 
     ``spans`` are all of ``patterns`` and what the network adds away from them, ordered by start and then
     kind; positions count code points, ends are exclusive.  A null or empty text has no spans; repeated rows give
@@ -322,12 +332,14 @@ def find_personal_data(docs: DataFrame, net: SpanTagger | None, id_col: str = "d
                     every.append(sorted(known + new, key=lambda s: (s[0], KINDS.index(s[1]))) if new else known)
                 columns = [pa.array([[dict(zip(("start", "kind", "end"), s, strict=True)) for s in row] for row in rows], span)
                            for rows in (base, every)]
-                yield pa.RecordBatch.from_arrays([*[c.slice(first, len(texts)) for c in b.columns[1:]], *columns],
-                                                 [f"c{i}" for i in range(len(b.columns) + 1)])
+                if masked:
+                    columns.append(pa.array([mask(t, row) for t, row in zip(texts, every, strict=True)], pa.string()))
+                columns = [*[c.slice(first, len(texts)) for c in b.columns[1:]], *columns]
+                yield pa.RecordBatch.from_arrays(columns, [f"c{i}" for i in range(len(columns))])
 
     columns = [id_col, *keep]
     kinds = [docs.schema[c].dataType.simpleString() for c in columns]
     spans = "array<struct<start: bigint, kind: string, end: bigint>>"
-    schema = ", ".join(f"c{i} {k}" for i, k in enumerate([*kinds, spans, spans]))
+    schema = ", ".join(f"c{i} {k}" for i, k in enumerate([*kinds, spans, spans, *["string"] * masked]))
     return (docs.select(F.col(text_col).alias("__text"), *[F.col(c).alias(f"__{i}") for i, c in enumerate(columns)])
-            .mapInArrow(run, schema).toDF(*columns, "patterns", "spans"))
+            .mapInArrow(run, schema).toDF(*columns, "patterns", "spans", *["masked"] * masked))

@@ -142,8 +142,9 @@ def fit_quality(docs: DataFrame, text_col: str = "text") -> QualityModel | None:
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.15,
-                  model: QualityModel | None = None) -> DataFrame:
-    """One row per row of ``docs``: ``id_col``, ``score`` (0 to 1, high is fine) and ``kept`` (``score >= least``).
+                  model: QualityModel | None = None, keep=()) -> DataFrame:
+    """One row per row of ``docs``: ``id_col``, the columns named in ``keep``, ``score`` (0 to 1, high is fine) and
+    ``kept`` (``score >= least``).
 
     Without a ``model`` one is fitted on ``docs``.  Null texts and those without a word score 0 and are not
     kept.  Repeated rows give repeated results, though a text copied very often may be all or nothing of the training
@@ -153,11 +154,13 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for first, texts in text_slices(b.column(1), 4 << 20):
+            for first, texts in text_slices(b.column(0), 4 << 20):
                 score = np.where(text_signals(texts)["words"] > 0, model.score(texts), 0.0).astype(float)
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(texts)), pa.array(score), pa.array(score >= least)],
-                                                 ["id", "score", "kept"])
+                yield pa.RecordBatch.from_arrays(
+                    [*[c.slice(first, len(texts)) for c in b.columns[1:]], pa.array(score), pa.array(score >= least)],
+                    [f"c{i}" for i in range(len(b.columns) + 1)])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text"))
-            .mapInArrow(run, f"id {kind}, score double, kept boolean").withColumnRenamed("id", id_col))
+    columns = [id_col, *keep]
+    schema = ", ".join(f"c{i} {k}" for i, k in enumerate([*[docs.schema[c].dataType.simpleString() for c in columns], "double", "boolean"]))
+    return (docs.select(F.col(text_col).alias("__text"), *[F.col(c).alias(f"__{i}") for i, c in enumerate(columns)])
+            .mapInArrow(run, schema).toDF(*columns, "score", "kept"))
