@@ -7,6 +7,7 @@ written to the checkpoint folder.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .union(lowest.select("a", F.col("m").alias("b"))).distinct(), "edges")
     roots = e.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def matrix_components(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest node of each node's component, when ``linked`` says which of ``a`` are linked to which of ``b``."""
+    none = np.iinfo(np.int64).max
+    while True:
+        down = np.minimum(b, np.where(linked, a[:, None], none).min(0))
+        up = np.minimum(a, np.where(linked, down, none).min(1))
+        if np.array_equal(up, a) and np.array_equal(down, b):
+            return a, b
+        a, b = up, down

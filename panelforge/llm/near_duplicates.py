@@ -9,8 +9,9 @@ Two texts are linked when their sets of word shingles have a Jaccard similarity
 2. Texts that share a band meet in a bucket.  Each is compared with the bucket's most central text,
    the one that meets most others over all bands; in a group of edited copies that is the original or
    close to it.  This takes one comparison per text and bucket at most, not all pairs.
-3. Texts of one bucket that are still in different classes are then compared with each other,
-   so no link between different texts is lost for want of a central text.
+3. Buckets whose texts are still in different classes are then compared in full, block by block,
+   so no link between different texts is lost for want of a central text.  A pair of blocks returns the local
+   class of each text, never the pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.llm.arrow_text import distinct_words, text_slices
-from panelforge.llm.components import connected_components
+from panelforge.llm.components import connected_components, matrix_components
 from panelforge.llm.darts import mix, signatures
 from panelforge.session import stored
 
@@ -99,6 +100,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .select("a", "b"))
 
 
+#: Texts of a bucket that are compared with as many others at once, and shingles counted at a time.
+BLOCK, COLUMNS = 256, 8192
+
+
+def _common(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Number of shingles that each set of ``a`` has in common with each of ``b``."""
+    sides = []
+    for sets in (a, b):
+        sizes = sets.value_lengths().to_numpy(zero_copy_only=False)
+        sides.append((sets.flatten().to_numpy(), np.repeat(np.arange(len(sets)), sizes), len(sets)))
+    both = np.intersect1d(sides[0][0], sides[1][0])
+    count = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(both), COLUMNS):
+        part, matrices = both[start:start + COLUMNS], []
+        for found, owner, n in sides:
+            at = np.minimum(np.searchsorted(part, found), len(part) - 1)
+            hit = part[at] == found
+            m = np.zeros((n, len(part)), np.float32)
+            m[owner[hit], at[hit]] = 1
+            matrices.append(m)
+        count += matrices[0] @ matrices[1].T
+    return count
+
+
+def _links_in_full(rest: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Edges that join all similar texts ``a`` of each ``bucket`` of ``size`` texts."""
+    chunk = F.pmod(F.xxhash64("a"), F.ceil(F.col("size") / BLOCK))
+    blocks = stored(rest.join(sets.withColumnRenamed("row", "a"), "a").groupBy("bucket", chunk.alias("chunk"))
+                    .agg(F.collect_list(F.struct("a", "shingles")).alias("t"))
+                    .select("bucket", "chunk", F.col("t.a").alias("rows"), F.col("t.shingles").alias("sets")), "blocks")
+    other = blocks.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("chunk", "rows", "sets")])
+    pairs = blocks.join(other, "bucket").where("chunk <= chunk_2").select(
+        (F.col("chunk") == F.col("chunk_2")).alias("same"), "rows", "sets", "rows_2", "sets_2")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for same, rows, x, rows_2, y in zip(*batch.columns, strict=True):
+                x, y = x.values, y.values
+                a, b = (r.values.to_numpy().astype(np.int64) for r in (rows, rows_2))
+                size = [s.value_lengths().to_numpy(zero_copy_only=False) for s in (x, y)]
+                both = _common(x, y).astype(np.float64)
+                linked = both >= similarity * (size[0][:, None] + size[1] - both)
+                if same.as_py():
+                    np.fill_diagonal(linked, False)
+                up, down = matrix_components(linked, a, b)
+                node, root = np.append(a, b), np.append(up, down)
+                yield pa.RecordBatch.from_arrays([pa.array(node[node != root]), pa.array(root[node != root])], ["a", "b"])
+
+    return pairs.mapInArrow(run, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8, bands: int = 24, rows: int = 5, repeats: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``class_id``, ``kept`` and ``row``, a number of the row.
@@ -127,15 +179,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(_similar(pairs, sets, similarity), "links")
     groups = connected_components(links)
     # What the central texts left apart.
-    held = stored(met.select("bucket", "a").join(groups.withColumnRenamed("node", "a"), "a", "left")
-                  .withColumn("component", F.coalesce("component", "a")), "buckets")
-    apart = (held.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("bucket"))
-    rest = held.join(apart, "bucket")
-    other = rest.select("bucket", F.col("a").alias("b"), F.col("component").alias("other"))
-    pairs = (rest.join(other, "bucket").where("component < other").select("a", "b").distinct()
-             .join(pairs.union(pairs.select("b", "a")), ["a", "b"], "left_anti"))
-    more = stored(_similar(pairs, sets, similarity), "links")
+    held = (met.join(groups.withColumnRenamed("node", "a"), "a", "left")
+            .select("bucket", "size", "a", F.coalesce("component", "a").alias("component")))
+    apart = (held.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                         F.first("size").alias("size"))
+             .where("x <> y and size > 2").select("bucket"))
+    more = stored(_links_in_full(met.join(apart, "bucket", "left_semi"), sets, similarity), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     member = (texts.select("digest", "first").join(groups, F.col("first.r") == F.col("node"), "left")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.components import connected_components
+from panelforge.llm.components import connected_components, matrix_components
 from panelforge.session import stored
 
 #: Vectors in a block, and in an interval that is compared at once.
@@ -92,17 +92,6 @@ def _then_none(batches):
     yield None
 
 
-def _labels(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest row of each vector's component in one piece of the link matrix."""
-    none = np.iinfo(np.int64).max
-    while True:
-        down = np.minimum(b, np.where(linked, a[:, None], none).min(0))
-        up = np.minimum(a, np.where(linked, down, none).min(1))
-        if np.array_equal(up, a) and np.array_equal(down, b):
-            return a, b
-        a, b = up, down
-
-
 def _join(x, y, same: bool, reach: float, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows, numbers of links and component of each, for intervals of two blocks."""
     todo = [(0, len(x[0]), 0, len(y[0]))]
@@ -123,7 +112,7 @@ def _join(x, y, same: bool, reach: float, cosine: float) -> Iterator[tuple[np.nd
         if mirror:
             np.fill_diagonal(linked, False)
         if linked.any():
-            up, down = _labels(linked, x[0][a:b], y[0][c:d])
+            up, down = matrix_components(linked, x[0][a:b], y[0][c:d])
             yield x[0][a:b], linked @ y[1][c:d], up
             if not mirror:
                 yield y[0][c:d], x[1][a:b] @ linked, down
