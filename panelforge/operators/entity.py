@@ -29,12 +29,6 @@ from pyspark.sql import functions as F
 
 from panelforge.spec import PanelSpec
 
-# Zero gaps kept per repeated-date run; covers rolling windows up to CAP + 1
-# gaps and the CAP latest gaps exactly (longer windows raise the cap).
-_RUN_CAP = 3
-
-
-
 
 def _a(stat: str, col: str) -> str:
     return f"__a_{stat}__{col}"
@@ -203,8 +197,6 @@ class FeatureRecipe:
 
     def add_rolling_gap_stats(self, window: int, aggs=("max", "min", "mean", "std")) -> "FeatureRecipe":
         """fe_transaction_days_rolling_{w}_{agg}: statistics of moving gap means."""
-        if window > _RUN_CAP + 1:
-            raise ValueError(f"rolling gap windows above {_RUN_CAP + 1} are not supported")
         self._gap_windows.add(window)
         self._runs_needed = True
         for a in aggs:
@@ -213,8 +205,6 @@ class FeatureRecipe:
 
     def add_recent_gap(self, n: int) -> "FeatureRecipe":
         """fe_recentPayDiffBeforePay_recent_{n}: gap of the n-th latest row."""
-        if n > _RUN_CAP:
-            raise ValueError(f"recent gaps beyond {_RUN_CAP} are not supported")
         self._recent_gaps.add(n)
         self._runs_needed = True
         self._out(f"fe_recentPayDiffBeforePay_recent_{n}", q(f"__rg{n}"))
@@ -294,12 +284,13 @@ def gap_summary(df: DataFrame, spec: PanelSpec, windows=(1,), recent=()) -> Data
 
     The rows are first counted per ``(entity, date)``.  A date holding ``c``
     rows contributes its gap from the previous date followed by ``c - 1``
-    zeros; only the first ``_RUN_CAP`` zeros are materialised, the windows that
-    lie wholly inside a longer zero run are added in closed form (mean 0).
+    zeros; only as many zeros as the windows and recent gaps reach over are
+    materialised, the windows that lie wholly inside a longer zero run are added in closed form (mean 0).
     """
     k, t = spec.entity, spec.time
     if not windows:
         windows = (1,)
+    reach = max([1, *[w - 1 for w in windows], *recent])
     runs = df.groupBy(k, t).agg(F.count(F.lit(1)).alias("__c"))
     by_date = Window.partitionBy(k).orderBy(t)
     head = F.datediff(F.col(t), F.lag(t).over(by_date))
@@ -308,9 +299,9 @@ def gap_summary(df: DataFrame, spec: PanelSpec, windows=(1,), recent=()) -> Data
         k, t, "__c",
         F.concat(
             F.when(head.isNotNull(), F.array(head)).otherwise(F.array().cast("array<int>")),
-            F.array_repeat(F.lit(0), F.least(zeros, F.lit(_RUN_CAP)).cast("int")),
+            F.array_repeat(F.lit(0), F.least(zeros, F.lit(reach)).cast("int")),
         ).alias("__elems"),
-        *[(F.greatest(zeros - w + 1, F.lit(0)) - F.greatest(F.least(zeros, F.lit(_RUN_CAP)) - w + 1, F.lit(0)))
+        *[(F.greatest(zeros - w + 1, F.lit(0)) - F.greatest(F.least(zeros, F.lit(reach)) - w + 1, F.lit(0)))
           .cast("long").alias(f"__k{w}") for w in windows],
     )
     elems = runs.select(k, t, *[f"__k{w}" for w in windows],

@@ -291,13 +291,10 @@ def _with_folds(table: DataFrame, n_splits=5, seed=0) -> DataFrame:
 def _fold_training_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Recipe rows of labelled customers with ``target`` and ``fold``, written to ``run``.
 
-    Folds are dealt over the labelled customers that have statements, found
-    from the key column alone, so the wide recipe is computed only once.
+    The folds are those of all labelled customers, so every model and report agrees on them.
     """
-    labels = _labels(spark, data_dir)
     statements = _statements(spark, data_dir, "train")
-    members = statements.select(KEY).distinct().join(labels, KEY, "inner")
-    folds = stratified_folds(members, KEY, "target", 5, 0).select(KEY, "target", "fold")
+    folds = stratified_folds(_labels(spark, data_dir), KEY, "target", 5, 0).select(KEY, "target", "fold")
     wide = _text_as_codes(recipe_wide(statements))
     return _persist(wide.join(folds, KEY, "inner"), f"{run}/training_rows")
 
@@ -306,13 +303,13 @@ def _design(table: DataFrame, features, extra=()):
     return learners.assemble(table, features, keep=[KEY, *extra])
 
 
-def boosted_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosted_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """Boosted trees trained on folds 1-4 and validated on fold 0; fold-0 predictions."""
     run = out_dir or new_run_dir(spark, "boosted_classifier")
     table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table, exclude=["fe_group_last_key_ID_D_63", "fe_group_last_key_ID_D_64"])
     data = _design(table, feats, extra=["target", "fold"]).withColumn("is_valid", F.col("fold") == 0)
-    model = learners.fit_with_validation(data, default_preset(), label="target")
+    model = learners.fit_with_validation(data, preset or default_preset(), label="target")
     model.write().save(f"{run}/model")
     scored = model.transform(data.where(F.col("fold") == 0))
     return learners.positive_probability(scored, "prediction").select(KEY, "prediction")
@@ -356,11 +353,12 @@ def _selected(table: DataFrame, n: int = 2000, fraction: float = 0.3, seed: int
     return imps
 
 
-def select_by_gain(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
+def select_by_gain(spark: SparkSession, data_dir: str, n: int = 2000, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """The features of highest split gain in boosted trees fitted on a 30% customer sample."""
     run = new_run_dir(spark, "select_by_gain")
-    table, _ = training_table(spark, data_dir, run)
-    imps = _selected(table, n)
+    table = _fold_training_rows(spark, data_dir, run)
+    recipe = table.drop(*[c for c in table.columns if c.startswith("fe_code_")])
+    imps = _selected(recipe, n, preset=preset)
     return spark.createDataFrame(imps, "feature string, importance double")
 
 
@@ -421,12 +419,12 @@ def _write_reports(spark, run, models, feats, oof):
     return report
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """Five-fold cross-validated boosted trees; one out-of-fold score per labelled customer."""
     run = new_run_dir(spark, "out_of_fold_scores")
     table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
-    models, oof = _fit_folds(table, feats, default_preset(), run)
+    models, oof = _fit_folds(table, feats, preset or default_preset(), run)
     return _persist(oof, f"{run}/oof").select(KEY, F.col("score").alias("target"))
 
 
@@ -459,12 +457,12 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return sub
 
 
-def fold_average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_average_scores(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """Mean of the five fold models' probabilities for each test customer."""
     run = new_run_dir(spark, "fold_average_scores")
     table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
-    models, _ = _fit_folds(table, feats, default_preset(), run)
+    models, _ = _fit_folds(table, feats, preset or default_preset(), run)
     test = _persist(_text_as_codes(recipe_wide(_statements(spark, data_dir, "test"))), f"{run}/test_features")
     return learners.fold_average(models, _design(test, feats), KEY, "prediction")
 
@@ -489,7 +487,7 @@ def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = Fals
     return sub
 
 
-def loss_change_importance(spark: SparkSession, data_dir: str, chunk: int = 64) -> DataFrame:
+def loss_change_importance(spark: SparkSession, data_dir: str, chunk: int = 64, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """Increase of training log loss when each feature is set to missing, largest first.
 
     Each feature's neutralised copy of the training rows is built with array
@@ -502,7 +500,7 @@ def loss_change_importance(spark: SparkSession, data_dir: str, chunk: int = 64)
     table = _persist(wide, f"{run}/training_rows")
     feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
     data = learners.balance_weights(_design(table, feats, extra=["target"]), "target")
-    model = default_preset().estimator(label_col="target").fit(data)
+    model = (preset or default_preset()).estimator(label_col="target").fit(data)
     base = data.select(KEY, "target", vector_to_array("features").alias("__arr"))
     eps = 1e-15
 
@@ -553,9 +551,6 @@ def pluggable_learner_cv(spark: SparkSession, data_dir: str, make_estimator=None
     return spark.createDataFrame(rows, "fold int, score double")
 
 
-def fold_index(n: int) -> np.ndarray:
-    return np.arange(n)
-
 
 # --- reference SQL (DuckDB) ------------------------------------------------
 
