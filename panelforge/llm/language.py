@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.arrow_text import text_slices
@@ -108,16 +108,22 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_language(docs: DataFrame, text_col: str = "text", label_col: str = "lang", seed: int = 0) -> ByteNetwork | None:
-    """Train on at most ``TEXTS_PER_LANGUAGE`` texts of every label; None if there are none.
+    """Train on about ``TEXTS_PER_LANGUAGE`` different texts of every label; None if there are none.
 
-    The texts are chosen by a hash of the text, and the characters taken of each start at a hashed place.
+    The texts are chosen by a hash of the text, so copies count once, and the characters taken of each start at a
+    hashed place.  The number of labels must be small enough for one row each on the driver.
     """
     rows = docs.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(label_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()
+    if not texts:
+        return None
+    # A text is drawn if its hash, spread over 0 to 1, lies below the share that its language needs.
+    share = F.create_map(*[F.lit(v) for r in texts for v in (r.lang, TEXTS_PER_LANGUAGE / max(r.n, 1))])[F.col("lang")]
     start = F.pmod("h", F.greatest(F.length("text") - TRAINING_CHARACTERS, F.lit(1))) + 1
-    rows = rows.select("lang", "h", F.col("text").substr(start.cast("int"), F.lit(TRAINING_CHARACTERS)).alias("part"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "part"))
-    rows = sorted(rows.withColumn("n", rank).where(F.col("n") <= TEXTS_PER_LANGUAGE).select("lang", "part").collect())
+    drawn = rows.where(F.pmod(F.xxhash64("h"), F.lit(1 << 30)) < share * (1 << 30)).select(
+        "lang", F.col("text").substr(start.cast("int"), F.lit(TRAINING_CHARACTERS)).alias("part"))
+    rows = sorted(drawn.distinct().collect())
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})

@@ -134,7 +134,8 @@ def fit_quality(docs: DataFrame, text_col: str = "text") -> QualityModel | None:
     label = {tuple(r.votes): p for r, p in zip(table, junk.tolist(), strict=True)}
     share = TRAINING_TEXTS / sum(r.n for r in table)
     drawn = texts.where(F.pmod(F.xxhash64("__text"), F.lit(1 << 30)) < int(min(1, share) * (1 << 30)))
-    rows = sorted(drawn.mapInArrow(sample, "votes array<long>, x binary").collect())
+    # Copies of a drawn text count once, however many there are.
+    rows = sorted(drawn.mapInArrow(sample, "votes array<long>, x binary").distinct().collect())
     if not rows:
         return QualityModel(np.zeros(FEATURES, np.float32), -50.0, rates)
     x = np.stack([np.frombuffer(r.x, np.float32) for r in rows])
@@ -147,8 +148,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``kept`` (``score >= least``).
 
     Without a ``model`` one is fitted on ``docs``.  Null texts and those without a word score 0 and are not
-    kept.  Repeated rows give repeated results, though a text copied very often may be all or nothing of the training
-    sample; other columns are ignored whatever their names; an empty table gives an empty result.
+    kept.  Repeated rows give repeated results and train the scorer as one; other columns are ignored whatever their
+    names; an empty table gives an empty result.
     """
     model = model or fit_quality(docs, text_col)
 
