@@ -19,7 +19,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from operator import add
 
 import numpy as np
@@ -36,7 +36,7 @@ SHORT = 48
 #: Words that share one array.
 GROUP = 8_000
 #: Bytes of text whose distinct words are encoded together.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -288,21 +288,24 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             done = 0
             for part in _slices(batch.column(1)):
                 flat, ends, corrected = encoder.encode(pc.fill_null(part, ""))
-                rows, a = [], 0
-                for b in ends.tolist():
+                flat = np.insert(flat, ends, encoder.end).astype(np.int32)
+                bounds = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
+                rows, decoded = [], []
+                for a, b in pairwise(bounds.tolist()):
                     ids = flat[a:b].tolist()
-                    ids.append(encoder.end)
-                    a = b
-                    decoded = encoder.library.decode(ids)
-                    row = (len(ids), hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
-                           hashlib.sha256(decoded.encode()).hexdigest(), corrected)
-                    rows.append((*row, ids, decoded) if texts else row)
+                    text = encoder.library.decode(ids)
+                    rows.append((b - a, hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
+                                 hashlib.sha256(text.encode()).hexdigest(), corrected))
+                    if texts:
+                        decoded.append(text)
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                if texts:
+                    columns += [pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)), pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(part)), *columns],
                                                  [f.name for f in fields])
                 done += len(part)
 
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.list_(pa.int32()), pa.string()][:len(fields) - 1]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64()]
     return docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")).mapInArrow(
         run, T.StructType(fields))
 
