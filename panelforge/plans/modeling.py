@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.columns import code_map
 from panelforge.operators import embeddings as emb
 from panelforge.operators import learners, metrics
-from panelforge.operators.encoders import FrequencyEncoder, TargetEncoder
+from panelforge.operators.encoders import FrequencyEncoder, MappingModel, TargetEncoder
 from panelforge.operators.entity import FeatureRecipe
 from panelforge.operators.ranking import sample_keys, stratified_folds
 from panelforge.operators.selection import null_shares
@@ -82,40 +82,47 @@ def latest_measures(df: DataFrame) -> DataFrame:
     return r.select(KEY, *[F.col(LAST.format(c)).alias(c) for c in cols])
 
 
-def _standardized(spark, data_dir, fill="raw_mean"):
-    x = latest_measures(train_statements(spark, data_dir, CONTINUOUS))
+def _standardized(spark, data_dir, run, fill="raw_mean"):
+    """Standardized latest measures, and the scaler, which ``run`` keeps; the measures are computed once."""
+    x = _persist(latest_measures(train_statements(spark, data_dir, CONTINUOUS)), f"{run}/latest_measures")
     model = emb.StandardizeImpute(CONTINUOUS, fill=fill, prefix="z_").fit(x)
-    return model, model.transform(x, keep=[KEY])
+    emb.save_fitted(spark, model, f"{run}/scaler")
+    return model.transform(x, keep=[KEY])
 
 
-def standardize_impute(spark: SparkSession, data_dir: str, fill: str = "raw_mean") -> DataFrame:
+def standardize_impute(spark: SparkSession, data_dir: str, fill: str = "raw_mean", out_dir: str | None = None) -> DataFrame:
     """Latest continuous measures z-scored (population sd) with gaps filled."""
-    return _standardized(spark, data_dir, fill)[1]
+    return _standardized(spark, data_dir, out_dir or new_run_dir(spark, "standardize_impute"), fill)
 
 
-def kmeans_features(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
-    """Cluster id and distance to each of k centres for standardized latest measures."""
-    _, z = _standardized(spark, data_dir)
-    z = _persist(z, new_run_dir(spark, "kmeans_features") + "/input")
-    cols = [f"z_{c}" for c in CONTINUOUS]
-    model = emb.KMeansFeatures(cols, k=k, seed=seed, suffix="all").fit(z)
+def kmeans_features(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Cluster id and distance to each of k centres for standardized latest measures.
+
+    The run folder keeps ``scaler`` and ``kmeans`` to apply to new customers.
+    """
+    run = out_dir or new_run_dir(spark, "kmeans_features")
+    z = _standardized(spark, data_dir, run)
+    model = emb.KMeansFeatures([f"z_{c}" for c in CONTINUOUS], k=k, seed=seed, suffix="all").fit(z)
+    emb.save_fitted(spark, model, f"{run}/kmeans")
     return model.transform(z, keep=[KEY])
 
 
-def pca_features(spark: SparkSession, data_dir: str, k: int = 8, columns=None) -> DataFrame:
-    """Centred scores on the first k principal components (all continuous by default)."""
-    _, z = _standardized(spark, data_dir)
-    cols = [f"z_{c}" for c in (columns or CONTINUOUS)]
-    model = emb.fit_pca(z, cols, k, [f"fe_pca_{i}_all" for i in range(k)])
+def _projected(spark, data_dir, job, fit, columns, names, out_dir) -> DataFrame:
+    run = out_dir or new_run_dir(spark, f"{job}_features")
+    z = _standardized(spark, data_dir, run)
+    model = fit(z, [f"z_{c}" for c in (columns or CONTINUOUS)], len(names), names)
+    emb.save_fitted(spark, model, f"{run}/{job}")
     return model.transform(z, keep=[KEY])
 
 
-def svd_features(spark: SparkSession, data_dir: str, k: int = 8, columns=None) -> DataFrame:
-    """Uncentred projections on the top k right singular vectors."""
-    _, z = _standardized(spark, data_dir)
-    cols = [f"z_{c}" for c in (columns or CONTINUOUS)]
-    model = emb.fit_svd(z, cols, k, [f"fe_svd_{i}_all" for i in range(k)])
-    return model.transform(z, keep=[KEY])
+def pca_features(spark: SparkSession, data_dir: str, k: int = 8, columns=None, out_dir: str | None = None) -> DataFrame:
+    """Centred scores on the first k principal components (all continuous by default); the run keeps ``scaler`` and ``pca``."""
+    return _projected(spark, data_dir, "pca", emb.fit_pca, columns, [f"fe_pca_{i}_all" for i in range(k)], out_dir)
+
+
+def svd_features(spark: SparkSession, data_dir: str, k: int = 8, columns=None, out_dir: str | None = None) -> DataFrame:
+    """Uncentred projections on the top k right singular vectors; the run keeps ``scaler`` and ``svd``."""
+    return _projected(spark, data_dir, "svd", emb.fit_svd, columns, [f"fe_svd_{i}_all" for i in range(k)], out_dir)
 
 
 NMF_COLUMNS = ("D_39", "D_41", "D_45", "D_58", "D_71")
@@ -202,12 +209,18 @@ class FamilyEmbeddingsModel:
         return {f: {"scaler": s.to_dict(), "kmeans": k.to_dict(), "svd": v.to_dict() if v else None}
                 for f, (s, k, v) in self.stages.items()}
 
+    @classmethod
+    def from_dict(cls, d):
+        return cls({f: (emb.StandardizeImputeModel.from_dict(m["scaler"]), emb.KMeansFeaturesModel.from_dict(m["kmeans"]),
+                        emb.ProjectionModel.from_dict(m["svd"]) if m["svd"] else None) for f, m in d.items()})
+
 
 def family_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and family: k-means cluster, distances and 15 SVD scores."""
     run = new_run_dir(spark, "family_embeddings")
     wide = _persist(recipe_wide(train_statements(spark, data_dir)), f"{run}/features")
-    model = FamilyEmbeddingsModel(FamilyEmbeddings().fit(wide).stages)
+    model = FamilyEmbeddings().fit(wide)
+    emb.save_fitted(spark, model, f"{run}/fitted")
     scored = _persist(model.transform(wide.select(KEY, *sorted({c for f in model.stages
                                                                   for c in model.stages[f][0].cols}))),
                       f"{run}/embeddings")
@@ -246,6 +259,15 @@ class TrainingStages:
         out = self.encoder.transform(enc_in).drop(*TEXT_CODES)
         return _text_as_codes(out)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        emb.save_fitted(spark, self.embeddings, f"{path}/embeddings")
+        self.encoder.save(f"{path}/encoder")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TrainingStages":
+        encoder = MappingModel.load(spark, f"{path}/encoder", list(TEXT_CODES), TargetEncoder(()).prefix)
+        return cls(emb.load_fitted(spark, FamilyEmbeddingsModel, f"{path}/embeddings"), encoder)
+
 
 def fit_training_stages(wide: DataFrame, labels: DataFrame) -> TrainingStages:
     embeddings = FamilyEmbeddings().fit(wide)
@@ -259,6 +281,7 @@ def training_table(spark: SparkSession, data_dir: str, run: str):
     labels = _labels(spark, data_dir)
     wide = _persist(recipe_wide(_statements(spark, data_dir, "train")), f"{run}/recipe")
     stages = fit_training_stages(wide, labels)
+    stages.save(spark, f"{run}/stages")
     table = stages.transform(wide).join(labels, KEY, "inner")
     return _persist(table, f"{run}/feature_table"), stages
 
@@ -315,31 +338,26 @@ def boosted_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     return learners.positive_probability(scored, "prediction").select(KEY, "prediction")
 
 
-def _fit_folds(table: DataFrame, feats, preset, run: str | None = None):
-    data = _design(table, feats, extra=["target", "fold"])
+def _fit_folds(table: DataFrame, feats, preset, run: str):
+    data = _persist(_design(table, feats, extra=["target", "fold"]), f"{run}/design")
 
     def make(train):
-        weighted = learners.balance_weights(train, "target")
-        wpos = weighted.where(F.col("target") == 1).select("weight").first()
-        w = float(wpos[0]) if wpos else 1.0
-        return _WeightedGBT(preset, w)
+        return _WeightedGBT(preset)
 
     models, oof = learners.cross_validate(data, KEY, "target", "fold", 5, make)
-    if run:
-        for i, m in enumerate(models):
-            m.write().save(f"{run}/models/fold={i}")
+    for i, m in enumerate(models):
+        m.write().save(f"{run}/models/fold={i}")
     return models, oof
 
 
 class _WeightedGBT:
     """A GBT estimator whose ``fit`` adds the class-balance weight column."""
 
-    def __init__(self, preset, wpos):
-        self.preset, self.wpos = preset, wpos
+    def __init__(self, preset):
+        self.preset = preset
 
     def fit(self, train):
-        w = train.withColumn("weight", F.when(F.col("target") == 1, F.lit(self.wpos)).otherwise(F.lit(1.0)))
-        return self.preset.estimator(label_col="target").fit(w)
+        return self.preset.estimator(label_col="target").fit(learners.balance_weights(train, "target"))
 
 
 def _selected(table: DataFrame, n: int = 2000, fraction: float = 0.3, seed: int = 0, preset=None):
