@@ -10,15 +10,19 @@ Spark job, and every out-of-fold score keeps its customer id.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelforge.operators import metrics
+
 MISSING_SENTINEL = -1.0e9
 
 
@@ -39,83 +43,135 @@ def assemble(df: DataFrame, features, keep=(), out: str = "features") -> DataFra
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(filled).select(*keep, out)
 
 
-def balance_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame:
-    """Class weights that balance the classes: positives weigh N / P."""
-    counts = df.groupBy(label).count().collect()
-    by = {r[label]: r["count"] for r in counts}
+def balance_weights(df: DataFrame, label: str, out: str = "weight") -> tuple[DataFrame, int]:
+    """Class weights that balance the classes (positives weigh N / P), and the number of rows."""
+    by = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     p, n = by.get(1, 0), by.get(0, 0)
     wpos = (n / p) if p else 1.0
-    return df.withColumn(out, F.when(F.col(label) == 1, F.lit(float(wpos))).otherwise(F.lit(1.0)))
+    return df.withColumn(out, F.when(F.col(label) == 1, F.lit(float(wpos))).otherwise(F.lit(1.0))), p + n
 
 
-@dataclass
+@dataclass(frozen=True)
 class BoostedPreset:
     """Boosted-tree settings of the statement model, mapped to ``GBTClassifier``.
 
-    learning rate -> stepSize, rounds -> maxIter, feature fraction ->
-    featureSubsetStrategy, bagging fraction -> subsamplingRate, min rows per
-    leaf -> minInstancesPerNode, about 100 leaves -> maxDepth 7, class
-    balance -> weightCol.  ``validation_tol`` drives early stopping on the
-    held-out rows when a validation column is given.
+    learning rate -> stepSize, feature fraction -> featureSubsetStrategy, bagging fraction ->
+    subsamplingRate, about 100 leaves -> maxDepth 7, class balance -> weightCol.  ``rounds`` is the
+    most that is ever fitted; the validation rows decide how many are kept (:func:`fit_boosted`).
+    At least ``first_rounds`` are: the first tree weighs 1 and each later one ``step_size``, so fewer would
+    leave the score to the first tree.  A leaf holds ``rows_per_leaf`` rows, or one row in ``rows_per_leaf_share`` of a tree's sample
+    where that is less, so that small tables can be split at all.
     """
 
     step_size: float = 0.02
     rounds: int = 6000
+    first_rounds: int = 64
     max_depth: int = 7
     feature_fraction: float = 0.5
     bagging_fraction: float = 0.5
-    min_rows_per_leaf: int = 40
+    rows_per_leaf: int = 40
+    rows_per_leaf_share: int = 8
     max_bins: int = 32
     seed: int = 0
-    validation_tol: float = 1e-4
-    extra: dict = field(default_factory=dict)
-
-    def estimator(self, features_col="features", label_col="label", weight_col="weight",
-                  validation_col: str | None = None) -> GBTClassifier:
-        kw = dict(featuresCol=features_col, labelCol=label_col, weightCol=weight_col,
-                  stepSize=self.step_size, maxIter=self.rounds, maxDepth=self.max_depth,
-                  featureSubsetStrategy=str(self.feature_fraction), subsamplingRate=self.bagging_fraction,
-                  minInstancesPerNode=self.min_rows_per_leaf, maxBins=self.max_bins, seed=self.seed,
-                  lossType="logistic")
-        if validation_col:
-            kw.update(validationIndicatorCol=validation_col, validationTol=self.validation_tol)
-        kw.update(self.extra)
-        return GBTClassifier(**kw)
+
+    def estimator(self, rounds: int, rows: int, label: str) -> GBTClassifier:
+        """An estimator of ``rounds`` trees for ``rows`` weighted training rows."""
+        share = int(rows * self.bagging_fraction) // self.rows_per_leaf_share
+        return GBTClassifier(featuresCol="features", labelCol=label, weightCol="weight", lossType="logistic",
+                             stepSize=self.step_size, maxIter=rounds, maxDepth=self.max_depth,
+                             featureSubsetStrategy=str(self.feature_fraction), subsamplingRate=self.bagging_fraction,
+                             minInstancesPerNode=max(1, min(self.rows_per_leaf, share)), maxBins=self.max_bins,
+                             seed=self.seed)
+
+
+# Depth-wise trees that see every row and column.
+DEPTHWISE = BoostedPreset(step_size=0.03, rounds=500_000, max_depth=6, feature_fraction=1.0, bagging_fraction=1.0,
+                          rows_per_leaf=1)
 
 
 def positive_probability(scored: DataFrame, out: str) -> DataFrame:
     return scored.withColumn(out, vector_to_array("probability")[1])
 
 
-def fit_with_validation(data: DataFrame, preset: BoostedPreset, label: str = "label",
-                        valid_col: str = "is_valid"):
-    """Fit on rows with ``valid_col`` false, stopping early on the others."""
-    data = balance_weights(data, label)
-    est = preset.estimator(label_col=label, validation_col=valid_col)
-    return est.fit(data)
+def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of a tree ensemble saved at ``path``, one row each, with their ``tree``."""
+    return spark.read.parquet(f"{path}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
 
 
-def cross_validate(data: DataFrame, key: str, label: str, fold_col: str, n_folds: int,
-                   make_estimator, score_col: str = "score", parallel: int = 5):
+def round_scores(model, path: str, valid: DataFrame, key: str, label: str) -> DataFrame:
+    """``(round, rank_score, log_loss, positives)`` of the rows of ``valid`` after each boosting round of a saved model.
+
+    Spark names the leaf that each row reaches in each tree; the running sums of the leaves' values are
+    the row's scores after one round, two rounds and so on.
+    """
+    leaves = (tree_nodes(valid.sparkSession, path).where("leftChild < 0").select("tree", "id", "prediction")
+              .toPandas().sort_values(["tree", "id"]))
+    values = leaves["prediction"].to_numpy() * np.asarray(model.treeWeights)[leaves["tree"].to_numpy()]
+    first = np.searchsorted(leaves["tree"].to_numpy(), np.arange(model.getNumTrees))
+
+    @F.pandas_udf("array<double>")
+    def running_scores(reached: pd.Series) -> pd.Series:
+        return reached.map(lambda leaf: np.cumsum(values[first + leaf.astype(np.int64)]))
+
+    scored = model.transform(valid, {model.leafCol: "leaves"})
+    rows = scored.select(key, label, F.posexplode(running_scores(vector_to_array("leaves"))).alias("round", "score"))
+    rows = rows.withColumn("round", F.col("round") + 1)
+    sign = F.when(F.col(label) == 1, -2.0).otherwise(2.0)
+    loss = rows.groupBy("round").agg(F.avg(F.log1p(F.exp(sign * F.col("score")))).alias("log_loss"),
+                                    F.count_if(F.col(label) == 1).alias("positives"))
+    ranked = metrics.rank_score(metrics.rank_components(rows, ["round"], "score", label, key), ["round"])
+    return ranked.join(loss, "round")
+
+
+def fit_boosted(train: DataFrame, valid: DataFrame, preset: BoostedPreset, key: str, label: str, path: str):
+    """Boosted trees with as many rounds as still improve the ranking of the rows of ``valid``.
+
+    That is the smallest number whose rank score lies within one standard error (at most half the inverse
+    root of the positives) of the best, and never less than the preset's first rounds.  The rounds tried
+    double until it lies in their first half, or the preset's limit is reached.  ``path`` keeps each
+    attempt with its scores per round, and the chosen ``model``.  Where ``valid`` lacks a class, nothing
+    can be ranked and the first attempt stays.
+    """
+    spark = train.sparkSession
+    train, count = balance_weights(train, label)
+    rounds = min(preset.first_rounds, preset.rounds)
+    while True:
+        attempt = f"{path}/rounds={rounds}"
+        model = preset.estimator(rounds, count, label).fit(train)
+        model.write().save(f"{attempt}/model")
+        round_scores(model, f"{attempt}/model", valid, key, label).write.parquet(f"{attempt}/scores")
+        scores = spark.read.parquet(f"{attempt}/scores")
+        near_best = scores.agg(F.max(F.col("rank_score") - 0.5 / F.sqrt("positives"))).first()[0]
+        enough = scores.where(F.col("rank_score") >= near_best).agg(F.min("round")).first()[0] if near_best is not None else 0
+        if 2 * enough <= rounds or rounds == preset.rounds:
+            break
+        rounds = min(2 * rounds, preset.rounds)
+    best = max(enough, min(preset.first_rounds, preset.rounds))
+    if best < rounds:  # the same seed grows the same first trees
+        model = preset.estimator(best, count, label).fit(train)
+    model.write().save(f"{path}/model")
+    return model
+
+
+def cross_validate(data: DataFrame, key: str, label: str, fold_col: str, n_folds: int, fit,
+                   score_col: str = "score", parallel: int = 5):
     """One model per fold and one out-of-fold score per row.
 
     ``data`` holds ``key``, ``label``, ``fold_col`` and ``features``;
-    ``make_estimator(train_df)`` returns an unfitted ``pyspark.ml``
-    estimator with a ``probability`` output (any learner plugs in).
+    ``fit(train, valid, fold)`` returns a fitted ``pyspark.ml`` model with a
+    ``probability`` output (any learner plugs in).
     """
     def one(i):
-        train = data.where(F.col(fold_col) != i)
-        model = make_estimator(train).fit(train)
-        scored = model.transform(data.where(F.col(fold_col) == i))
-        return i, model, positive_probability(scored, score_col).select(key, fold_col, label, score_col)
+        valid = data.where(F.col(fold_col) == i)
+        model = fit(data.where(F.col(fold_col) != i), valid, i)
+        return model, positive_probability(model.transform(valid), score_col).select(key, fold_col, label, score_col)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = sorted(pool.map(one, range(n_folds)), key=lambda r: r[0])
-    models = [m for _, m, _ in results]
-    oof = results[0][2]
-    for _, _, part in results[1:]:
+        results = list(pool.map(one, range(n_folds)))
+    oof = results[0][1]
+    for _, part in results[1:]:
         oof = oof.unionByName(part)
-    return models, oof
+    return [m for m, _ in results], oof
 
 
 def fold_average(models, data: DataFrame, key: str, out: str = "prediction") -> DataFrame:
@@ -132,7 +188,9 @@ def fold_average(models, data: DataFrame, key: str, out: str = "prediction") ->
     return scored.select(key, (total / F.lit(float(len(cols)))).alias(out))
 
 
-def importances(model, features) -> list[tuple[str, float]]:
-    """Per-feature split-gain importances of a fitted tree ensemble."""
-    vec = model.featureImportances.toArray()
-    return [(f, float(v)) for f, v in zip(features, vec)]
+def split_gains(spark: SparkSession, path: str, features) -> DataFrame:
+    """``(feature, importance)``: the total loss reduction of each feature's splits in a model saved at ``path``."""
+    gains = (tree_nodes(spark, path).where("leftChild >= 0").groupBy(F.col("split.featureIndex").alias("index"))
+             .agg(F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("gain")))
+    names = spark.createDataFrame(list(enumerate(features)), "index int, feature string")
+    return names.join(gains, "index", "left").select("feature", F.coalesce("gain", F.lit(0.0)).alias("importance"))

@@ -39,7 +39,7 @@ def rank_components(df: DataFrame, group_cols, score: str, label: str, key: str,
     """Per group: P, N, W, capture counts, raw Gini sum and both normalisers."""
     j = running_weights(df, group_cols, score, label, key, neg_weight)
     P, W = F.col("P").cast("double"), F.col("W").cast("double")
-    contrib = F.col("weight") * (F.col("cum_pos") / P - F.col("cum_weight") / W)
+    contrib = F.col("weight") * (F.try_divide("cum_pos", P) - F.col("cum_weight") / W)
     agg = j.groupBy(*group_cols).agg(
         F.first("P").alias("P"), F.first("N").alias("N"), F.first("W").alias("W"),
         F.sum(F.when((F.col(label) == 1) & (F.col("cum_weight") <= F.floor(F.lit(cutoff) * F.col("W"))), 1)

@@ -10,6 +10,7 @@ fitted stage is kept and applied unchanged to new customers.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -294,21 +295,9 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- learners ------------------------------------------------------------------
 
-# Rounds and depth actually run; the preset's 6,000 rounds of about 100 leaves
-# are parameters of BoostedPreset.  Each Spark boosting round costs a few
-# jobs, so thousands of rounds are only worth it on a cluster with real data.
-LOCAL_ROUNDS = 40
-LOCAL_DEPTH = 4
-SELECTION_ROUNDS = 20
-
-
-def default_preset(rounds: int = LOCAL_ROUNDS, depth: int = LOCAL_DEPTH) -> learners.BoostedPreset:
-    return learners.BoostedPreset(rounds=rounds, max_depth=depth, min_rows_per_leaf=5)
-
-
-def _with_folds(table: DataFrame, n_splits=5, seed=0) -> DataFrame:
-    folds = stratified_folds(table.select(KEY, "target"), KEY, "target", n_splits, seed).select(KEY, "fold")
-    return table.join(folds, KEY, "inner")
+def _with_folds(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
+    """``table`` with the fold of each customer; all labelled customers are dealt, so every job agrees on them."""
+    return table.join(stratified_folds(_labels(spark, data_dir), KEY, "target", 5, 0).select(KEY, "fold"), KEY, "inner")
 
 
 def _fold_training_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
@@ -326,49 +315,38 @@ def _design(table: DataFrame, features, extra=()):
     return learners.assemble(table, features, keep=[KEY, *extra])
 
 
+def _fit_boosted(data: DataFrame, preset, path: str, fold: int = 0):
+    """Boosted trees fitted on the other folds, with the rounds that rank ``fold`` best."""
+    return learners.fit_boosted(data.where(F.col("fold") != fold), data.where(F.col("fold") == fold),
+                                preset or learners.BoostedPreset(), KEY, "target", path)
+
+
 def boosted_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """Boosted trees trained on folds 1-4 and validated on fold 0; fold-0 predictions."""
     run = out_dir or new_run_dir(spark, "boosted_classifier")
     table = _fold_training_rows(spark, data_dir, run)
-    feats = learners.numeric_features(table, exclude=["fe_group_last_key_ID_D_63", "fe_group_last_key_ID_D_64"])
-    data = _design(table, feats, extra=["target", "fold"]).withColumn("is_valid", F.col("fold") == 0)
-    model = learners.fit_with_validation(data, preset or default_preset(), label="target")
-    model.write().save(f"{run}/model")
+    feats = learners.numeric_features(table)
+    data = _persist(_design(table, feats, extra=["target", "fold"]), f"{run}/design")
+    model = _fit_boosted(data, preset, run)
     scored = model.transform(data.where(F.col("fold") == 0))
     return learners.positive_probability(scored, "prediction").select(KEY, "prediction")
 
 
 def _fit_folds(table: DataFrame, feats, preset, run: str):
     data = _persist(_design(table, feats, extra=["target", "fold"]), f"{run}/design")
+    preset = preset or learners.BoostedPreset()
+    return learners.cross_validate(data, KEY, "target", "fold", 5, lambda train, valid, fold: learners.fit_boosted(
+        train, valid, preset, KEY, "target", f"{run}/folds/{fold}"))
 
-    def make(train):
-        return _WeightedGBT(preset)
-
-    models, oof = learners.cross_validate(data, KEY, "target", "fold", 5, make)
-    for i, m in enumerate(models):
-        m.write().save(f"{run}/models/fold={i}")
-    return models, oof
-
-
-class _WeightedGBT:
-    """A GBT estimator whose ``fit`` adds the class-balance weight column."""
-
-    def __init__(self, preset):
-        self.preset = preset
 
-    def fit(self, train):
-        return self.preset.estimator(label_col="target").fit(learners.balance_weights(train, "target"))
-
-
-def _selected(table: DataFrame, n: int = 2000, fraction: float = 0.3, seed: int = 0, preset=None):
-    """Top ``n`` features by split gain of trees fitted on a seeded customer sample."""
+def _selected(table: DataFrame, run: str, n: int = 2000, fraction: float = 0.3, seed: int = 0, preset=None) -> DataFrame:
+    """Top ``n`` features by total split gain of trees fitted on a seeded customer sample."""
     feats = learners.numeric_features(table)
     drawn = sample_keys(table.select(KEY), KEY, fraction, seed)
-    sample = table.join(drawn, KEY, "left_semi")
-    data = learners.balance_weights(_design(sample, feats, extra=["target"]), "target")
-    model = (preset or default_preset(rounds=SELECTION_ROUNDS)).estimator(label_col="target").fit(data)
-    imps = sorted(learners.importances(model, feats), key=lambda t: (-t[1], t[0]))[:n]
-    return imps
+    data = _persist(_design(table.join(drawn, KEY, "left_semi"), feats, extra=["target", "fold"]), f"{run}/selection/design")
+    _fit_boosted(data, preset or learners.BoostedPreset(rounds=10_000), f"{run}/selection")
+    return learners.split_gains(table.sparkSession, f"{run}/selection/model", feats).orderBy(
+        F.desc("importance"), "feature").limit(n)
 
 
 def select_by_gain(spark: SparkSession, data_dir: str, n: int = 2000, preset: learners.BoostedPreset | None = None) -> DataFrame:
@@ -376,8 +354,7 @@ def select_by_gain(spark: SparkSession, data_dir: str, n: int = 2000, preset: le
     run = new_run_dir(spark, "select_by_gain")
     table = _fold_training_rows(spark, data_dir, run)
     recipe = table.drop(*[c for c in table.columns if c.startswith("fe_code_")])
-    imps = _selected(recipe, n, preset=preset)
-    return spark.createDataFrame(imps, "feature string, importance double")
+    return _selected(recipe, run, n, preset=preset)
 
 
 def select_by_null_rate(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -409,11 +386,10 @@ def select_by_lasso(spark: SparkSession, data_dir: str, alpha: float = 1.0, thre
 
 def _train(spark, data_dir, run, preset=None, n_select=2000):
     table, stages = training_table(spark, data_dir, run)
-    imps = _selected(table, n_select)
-    feats = [f for f, _ in imps]
+    table = _with_folds(spark, data_dir, table)
+    feats = [r["feature"] for r in _selected(table, run, n_select, preset=preset).collect()]
     stages.features = feats
-    table = _with_folds(table)
-    models, oof = _fit_folds(table, feats, preset or default_preset(), run)
+    models, oof = _fit_folds(table, feats, preset, run)
     oof = _persist(oof, f"{run}/oof")
     return table, stages, models, oof, feats
 
@@ -421,10 +397,8 @@ def _train(spark, data_dir, run, preset=None, n_select=2000):
 def _write_reports(spark, run, models, feats, oof):
     from panelforge.sources.files import write_csv
     write_csv(oof.select(KEY, F.col("score").alias("target")).orderBy(KEY), f"{run}/oof_csv")
-    rows = []
-    for i, m in enumerate(models):
-        rows += [(i, f, v) for f, v in learners.importances(m, feats)]
-    imp = spark.createDataFrame(rows, "fold int, feature string, importance double")
+    imp = reduce(DataFrame.unionByName, [learners.split_gains(spark, f"{run}/folds/{i}/model", feats)
+                                         for i in range(len(models))])
     mean = imp.groupBy("feature").agg(F.avg("importance").alias("importance")).orderBy(F.desc("importance"), "feature")
     write_csv(mean, f"{run}/feature_importance")
     comp = metrics.rank_components(
@@ -441,15 +415,15 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, preset: learners.Boos
     """Five-fold cross-validated boosted trees; one out-of-fold score per labelled customer."""
     run = new_run_dir(spark, "out_of_fold_scores")
     table = _fold_training_rows(spark, data_dir, run)
-    feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
-    models, oof = _fit_folds(table, feats, preset or default_preset(), run)
+    feats = learners.numeric_features(table)
+    models, oof = _fit_folds(table, feats, preset, run)
     return _persist(oof, f"{run}/oof").select(KEY, F.col("score").alias("target"))
 
 
-def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_default_model(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """End-to-end training: features, selection, five folds; out-of-fold default scores."""
     run = new_run_dir(spark, "train_default_model")
-    _, _, models, oof, feats = _train(spark, data_dir, run)
+    _, _, models, oof, feats = _train(spark, data_dir, run, preset)
     _write_reports(spark, run, models, feats, oof)
     return oof.select(KEY, F.col("score").alias("target"))
 
@@ -465,11 +439,11 @@ def _predict(spark, data_dir, run, stages, models, feats):
     return learners.fold_average(models, data, KEY, "prediction")
 
 
-def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_submission(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """Fold-averaged default probability of every test customer, written as the submission."""
     from panelforge.sources.files import write_csv
     run = new_run_dir(spark, "predict_submission")
-    _, stages, models, oof, feats = _train(spark, data_dir, run)
+    _, stages, models, oof, feats = _train(spark, data_dir, run, preset)
     sub = _persist(_predict(spark, data_dir, run, stages, models, feats), f"{run}/submission_rows")
     write_csv(sub.orderBy(KEY), f"{run}/submission")
     return sub
@@ -479,14 +453,14 @@ def fold_average_scores(spark: SparkSession, data_dir: str, preset: learners.Boo
     """Mean of the five fold models' probabilities for each test customer."""
     run = new_run_dir(spark, "fold_average_scores")
     table = _fold_training_rows(spark, data_dir, run)
-    feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
-    models, _ = _fit_folds(table, feats, preset or default_preset(), run)
+    feats = learners.numeric_features(table)
+    models, _ = _fit_folds(table, feats, preset, run)
     test = _persist(_text_as_codes(recipe_wide(_statements(spark, data_dir, "test"))), f"{run}/test_features")
     return learners.fold_average(models, _design(test, feats), KEY, "prediction")
 
 
-def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = False,
-                          out_dir: str | None = None) -> DataFrame:
+def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = False, out_dir: str | None = None,
+                          preset: learners.BoostedPreset | None = None) -> DataFrame:
     """The whole training entry point in a fresh run folder; returns the submission rows.
 
     A run never reuses a folder: it starts in a new one, and only a finished
@@ -495,7 +469,7 @@ def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = Fals
     """
     from panelforge.sources.files import write_csv
     run = out_dir or new_run_dir(spark, "train_and_predict_run")
-    _, stages, models, oof, feats = _train(spark, data_dir, run)
+    _, stages, models, oof, feats = _train(spark, data_dir, run, preset)
     _write_reports(spark, run, models, feats, oof)
     if debug:
         return spark.createDataFrame([], "customer_ID string, prediction double")
@@ -506,20 +480,18 @@ def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = Fals
 
 
 def loss_change_importance(spark: SparkSession, data_dir: str, chunk: int = 64, preset: learners.BoostedPreset | None = None) -> DataFrame:
-    """Increase of training log loss when each feature is set to missing, largest first.
+    """Increase of log loss over all labelled customers when each feature is set to missing, largest first.
 
-    Each feature's neutralised copy of the training rows is built with array
-    expressions (no Python), scored by the fitted model and averaged per
-    feature; features are processed in chunks to bound the exploded size.
+    Only features that the fitted trees split on are scored again; taking away any other changes nothing.
+    Each neutralised copy of the rows is built with array expressions (no Python), scored by the model and
+    averaged per feature; features are processed in chunks to bound the exploded size.
     """
     run = new_run_dir(spark, "loss_change_importance")
-    labels = _labels(spark, data_dir)
-    wide = _text_as_codes(recipe_wide(_statements(spark, data_dir, "train"))).join(labels, KEY, "inner")
-    table = _persist(wide, f"{run}/training_rows")
-    feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
-    data = learners.balance_weights(_design(table, feats, extra=["target"]), "target")
-    model = (preset or default_preset()).estimator(label_col="target").fit(data)
-    base = data.select(KEY, "target", vector_to_array("features").alias("__arr"))
+    table = _fold_training_rows(spark, data_dir, run)
+    feats = learners.numeric_features(table)
+    data = _persist(_design(table, feats, extra=["target", "fold"]), f"{run}/design")
+    model = _fit_boosted(data, preset, run)
+    base = data.select("target", vector_to_array("features").alias("__arr"))
     eps = 1e-15
 
     def logloss(df):
@@ -528,20 +500,18 @@ def loss_change_importance(spark: SparkSession, data_dir: str, chunk: int = 64,
 
     scored = model.transform(data)
     baseline = scored.agg(F.avg(logloss(scored))).first()[0]
-    parts = []
-    for start in range(0, len(feats), chunk):
-        idx = list(range(start, min(start + chunk, len(feats))))
-        ex = base.select(KEY, "target", "__arr", F.explode(F.array(*[F.lit(i) for i in idx])).alias("__k"))
+    split_on = {r["feature"] for r in learners.split_gains(spark, f"{run}/model", feats).where("importance > 0").collect()}
+    used = [i for i, f in enumerate(feats) if f in split_on]
+    losses = [spark.createDataFrame([], "__k int, __loss double")]
+    for start in range(0, len(used), chunk):
+        ex = base.select("target", "__arr", F.explode(F.array(*[F.lit(i) for i in used[start:start + chunk]])).alias("__k"))
         neutral = F.transform("__arr", lambda x, i: F.when(i == F.col("__k"), F.lit(learners.MISSING_SENTINEL))
                               .otherwise(x))
-        ex = ex.select("target", "__k", array_to_vector(neutral).alias("features"))
-        s = model.transform(ex)
-        parts.append(s.groupBy("__k").agg(F.avg(logloss(s)).alias("__loss")))
-    names = spark.createDataFrame([(i, f) for i, f in enumerate(feats)], "__k int, feature string")
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    out = allp.join(names, "__k").select("feature", (F.col("__loss") - F.lit(baseline)).alias("importance"))
+        s = model.transform(ex.select("target", "__k", array_to_vector(neutral).alias("features")))
+        losses.append(s.groupBy("__k").agg(F.avg(logloss(s)).alias("__loss")))
+    names = spark.createDataFrame(list(enumerate(feats)), "__k int, feature string")
+    out = names.join(reduce(DataFrame.unionByName, losses), "__k", "left").select(
+        "feature", F.coalesce(F.col("__loss") - F.lit(baseline), F.lit(0.0)).alias("importance"))
     return _persist(out, f"{run}/importance").orderBy(F.desc("importance"), "feature")
 
 
@@ -555,14 +525,15 @@ def pluggable_learner_cv(spark: SparkSession, data_dir: str, make_estimator=None
     """
     run = new_run_dir(spark, "pluggable_learner_cv")
     table = _fold_training_rows(spark, data_dir, run)
-    feats = learners.numeric_features(table, exclude=[LAST.format(c) for c in TEXT_CODES])
+    feats = learners.numeric_features(table)
     scaler = emb.StandardizeImpute(feats, fill="zero").fit(table)
     data = learners.assemble(scaler.transform(table, keep=[KEY, "target", "fold"]), feats,
                              keep=[KEY, "target", "fold"])
     make_estimator = make_estimator or (lambda train: LogisticRegression(
         featuresCol="features", labelCol="target", regParam=0.1, elasticNetParam=0.0, maxIter=50))
     criterion = criterion or (lambda df: metrics.rank_score_value(df, "score", "target", KEY))
-    _, oof = learners.cross_validate(data, KEY, "target", "fold", 5, make_estimator)
+    _, oof = learners.cross_validate(data, KEY, "target", "fold", 5,
+                                     lambda train, valid, fold: make_estimator(train).fit(train))
     oof = _persist(oof, f"{run}/oof")
     rows = [(i, criterion(oof.where(F.col("fold") == i))) for i in range(5)]
     rows.append((None, criterion(oof)))
