@@ -34,6 +34,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+#: Digits with what may separate those of one number, and how dates start.
+_NUMBER = re.compile(r"(?<!\w)[(+]?[0-9](?:[ ()./+-]{0,3}[0-9])*+(?!\w)")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?![0-9])")
 
 
 def _digits(text: str) -> str:
@@ -203,6 +206,29 @@ def _respelled(kind: str, text: str, rng: np.random.Generator) -> str:
     return text
 
 
+def _labelled(part: str, spans: list[tuple[int, str, int]], rng: np.random.Generator | None = None) -> tuple[str, list[int]]:
+    """A snippet and the label of each character; with ``rng`` its spans are respelled.
+
+    Numbers that no pattern matches are left out if they have separators and the digits of a phone number, or are cut off
+    by an edge.  They may be personal data in just the spellings that the network is to find, so they are no examples of
+    plain text.  Dates and digits without separators, which are mostly order numbers and the like, are.
+    """
+    text, labels, free = "", [], 0
+    for a, kind, b in [*spans, (len(part), "", len(part))]:
+        if a < free:
+            continue
+        for m in _NUMBER.finditer(part, free, a):
+            if (9 <= len(_digits(m[0])) < len(m[0]) and not _DATE.match(m[0])) or m.start() == 0 or m.end() == len(part):
+                text, free = text + part[free:m.start()], m.end()
+        text += part[free:a]
+        labels += [0] * (len(text) - len(labels))
+        if kind:
+            text += _respelled(kind, part[a:b], rng) if rng else part[a:b]
+            labels += [KINDS.index(kind) + 1] * (len(text) - len(labels))
+        free = b
+    return text, labels
+
+
 def fit_tagger(docs: DataFrame, text_col: str = "text", seed: int = 0, epochs: int = 10) -> SpanTagger | None:
     """Train on about ``SNIPPETS`` short pieces around a digit or @ sign and as many from any place.
 
@@ -221,14 +247,7 @@ def fit_tagger(docs: DataFrame, text_col: str = "text", seed: int = 0, epochs: i
     for part in marked + plain:
         spans = pattern_spans(part)
         for again in range(2 if spans else 1):
-            text, labels, free = "", [], 0
-            for a, kind, b in spans:
-                if a < free:
-                    continue
-                new = _respelled(kind, part[a:b], rng) if again else part[a:b]
-                text, labels = text + part[free:a] + new, labels + [0] * (a - free) + [KINDS.index(kind) + 1] * len(new)
-                free = b
-            text, labels = (text + part[free:])[:_SNIPPET], (labels + [0] * (len(part) - free))[:_SNIPPET]
+            text, labels = (v[:_SNIPPET] for v in _labelled(part, spans, rng if again else None))
             x.append(np.pad(_symbols(text), (0, _SNIPPET - len(text)), constant_values=10))
             y.append(np.pad(np.array(labels, np.int64), (0, _SNIPPET - len(text))))
     if not any(v.any() for v in y):

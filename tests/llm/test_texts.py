@@ -141,6 +141,23 @@ def test_patterns_and_network(spark, odd):
     assert find_personal_data(odd, net).count() == len(ODD) and fit_tagger(odd.limit(0)) is None
 
 
+def test_network_finds_local_numbers_though_training_texts_have_them(spark):
+    rng = random.Random(7)  # all numbers here are made up for the test
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    local = ["({}) 555-{}", "{}-555-{}", "{}.555.{}", "{} 555 {}"]
+    forms = ["+1 ({}) 555-{}", rng.choice, "order {}555{}"]
+
+    def text(form):
+        form = form(local) if callable(form) else form
+        return f"{word()} {word()} {form.format(digits(3), digits(4))} {word()} {word()}"
+
+    docs = spark.createDataFrame([(i, text(forms[i % 3])) for i in range(900)], "doc_id long, text string")
+    new = spark.createDataFrame([(i, text((local + forms[2:])[i % 5])) for i in range(200)], "doc_id long, text string")
+    found = [r.doc_id % 5 for r in find_personal_data(new, fit_tagger(docs)).collect() if [s.kind for s in r.spans] == ["phone"]]
+    assert all(found.count(k) >= 36 for k in range(4)) and found.count(4) <= 4
+
+
 def test_quality_without_labels(spark, odd):
     rng = random.Random(6)
     sentence = lambda: " ".join("".join(rng.choice("abcdeghiklmnorstu") for _ in range(rng.randint(2, 8))) for _ in range(80))
