@@ -9,7 +9,9 @@ from the window that has it farthest from an edge, and spans are read off the wh
 
 from __future__ import annotations
 
+import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.arrow_text import text_slices
+from panelforge.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters in a window, and those that two neighbours share.
@@ -34,6 +37,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_MARKED = re.compile("[0-9@]")
 #: Digits with what may separate those of one number, and how dates start.
 _NUMBER = re.compile(r"(?<!\w)[(+]?[0-9](?:[ ()./+-]{0,3}[0-9])*+(?!\w)")
 _DATE = re.compile(r"(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?![0-9])")
@@ -229,22 +233,50 @@ def _labelled(part: str, spans: list[tuple[int, str, int]], rng: np.random.Gener
     return text, labels
 
 
+def training_snippets(docs: DataFrame, text_col: str = "text") -> list[str]:
+    """About ``SNIPPETS`` different pieces around personal data, a digit or an @ sign, and half as many without any.
+
+    Up to half of the first are around matches of the patterns anywhere in the texts, as many of each kind.  Those with the
+    lowest hashes are taken, so copies of a text count once.
+    """
+    near, none = len(KINDS), len(KINDS) + 1
+    limits = [SNIPPETS // (2 * len(KINDS))] * len(KINDS) + [SNIPPETS, SNIPPETS // 2]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest: list[set[tuple[bytes, str]]] = [set() for _ in limits]
+        for b in batches:
+            for _, texts in text_slices(b.column(0), 8 << 20):
+                for text in texts.to_pylist():
+                    number = zlib.crc32(text.encode())
+                    spans, places = pattern_spans(text), []
+                    for k, kind in enumerate(KINDS):
+                        if starts := [a for a, found, _ in spans if found == kind]:
+                            places.append((k, starts[number % len(starts)] - 40))
+                    first = _MARKED.search(text)
+                    places.append((near, first.start() - 40) if first else (none, number % max(len(text) - _SNIPPET, 1)))
+                    for k, start in places:
+                        part = text[max(start, 0):max(start, 0) + _SNIPPET]
+                        lowest[k].add((hashlib.blake2b(part.encode(), digest_size=8).digest(), part))
+                        if len(lowest[k]) > 4 * limits[k]:
+                            lowest[k] = set(sorted(lowest[k])[:limits[k]])
+        rows = [(k, *row) for k, found in enumerate(lowest) for row in sorted(found)[:limits[k]]]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.string()))],
+                                         ["place", "h", "part"])
+
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("__text"))
+    found = stored(texts.mapInArrow(draw, "place int, h binary, part string").distinct(), "snippets")
+    taken = [[r.part for r in found.where(F.col("place") == k).orderBy("h", "part").limit(n).collect()] for k, n in enumerate(limits)]
+    return [*dict.fromkeys(part for parts in taken[:none] for part in parts)][:SNIPPETS] + taken[none]
+
+
 def fit_tagger(docs: DataFrame, text_col: str = "text", seed: int = 0, epochs: int = 10) -> SpanTagger | None:
-    """Train on about ``SNIPPETS`` short pieces around a digit or @ sign and as many from any place.
+    """Train on the ``training_snippets`` of the texts.
 
     Returns None if no text has personal data that the patterns find.
     """
-    text = F.col(text_col)
-    rows = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("h"), text.alias("text"),
-                                               F.regexp_instr(text, F.lit("[0-9@]")).alias("at"))
-    some = F.col("at") > 0
-    start = F.when(some, F.col("at") - 40).otherwise(F.pmod("h", F.greatest(F.length("text") - _SNIPPET, F.lit(1))))
-    rows = rows.select("h", some.alias("some"), F.substring("text", F.greatest(start, F.lit(1)).cast("int"), F.lit(_SNIPPET)).alias("part"))
-    marked = [r.part for r in rows.where("some").orderBy("h", "part").limit(SNIPPETS).collect()]
-    plain = [r.part for r in rows.where("not some").orderBy("h", "part").limit(SNIPPETS // 2).collect()]
     rng = np.random.default_rng(seed)
     x, y = [], []
-    for part in marked + plain:
+    for part in training_snippets(docs, text_col):
         spans = pattern_spans(part)
         for again in range(2 if spans else 1):
             text, labels = (v[:_SNIPPET] for v in _labelled(part, spans, rng if again else None))

@@ -12,7 +12,7 @@ from panelforge.llm.darts import signatures
 from panelforge.llm.language import fit_language, predict_language
 from panelforge.llm.mixing import mix_sources
 from panelforge.llm.near_duplicates import near_duplicates
-from panelforge.llm.personal_data import find_personal_data, fit_tagger, mask, pattern_spans
+from panelforge.llm.personal_data import find_personal_data, fit_tagger, mask, pattern_spans, training_snippets
 from panelforge.llm.piece_counts import CountingTrie, count_pieces
 from panelforge.llm.pieces import AgendaEncoder, encode_texts, model_bytes
 from panelforge.llm.quality import fit_quality, score_quality
@@ -158,6 +158,18 @@ def test_network_finds_local_numbers_though_training_texts_have_them(spark):
     assert all(found.count(k) >= 36 for k in range(4)) and found.count(4) <= 4
 
 
+def test_training_snippets_are_distinct_and_hold_personal_data(spark):
+    # The numbers and addresses are made up for the test.
+    late = ["+1 (212) 555-0{:03}", "a{:03}@b.example.com"]
+    rows = [(i, f"In 1999 {i} " + "word " * 40 + (late[i % 2].format(i) if i < 100 else "")) for i in range(3000)]
+    rows += [(i, "copied 7 times") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    parts = training_snippets(docs)
+    assert len(parts) == len(set(parts)) == 1500
+    assert sum(bool(pattern_spans(p)) for p in parts) == 100
+    assert fit_tagger(docs, epochs=1) is not None
+
+
 def test_quality_without_labels(spark, odd):
     rng = random.Random(6)
     sentence = lambda: " ".join("".join(rng.choice("abcdeghiklmnorstu") for _ in range(rng.randint(2, 8))) for _ in range(80))
