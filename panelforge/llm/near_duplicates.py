@@ -124,14 +124,27 @@ def _common(a: pa.Array, b: pa.Array) -> np.ndarray:
     return count
 
 
+def _block_pairs(blocks: DataFrame) -> DataFrame:
+    """Each two of the ``chunks`` blocks of a bucket once, and each block with itself.
+
+    A block lists its partners, the next half of the bucket's blocks in a ring, and every pair is dealt on its own.  A join
+    on the bucket alone would leave all pairs of a large bucket to one task.
+    """
+    last = F.floor((F.col("chunks") - (2 * F.col("chunk") >= F.col("chunks")).cast("int")) / 2)
+    listed = blocks.withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    other = blocks.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("chunk", "rows", "sets")])
+    return (listed.withColumn("chunk_2", F.pmod(F.col("chunk") + F.col("step"), F.col("chunks")))
+            .join(other, ["bucket", "chunk_2"]).repartition("bucket", "chunk", "chunk_2"))
+
+
 def _links_in_full(rest: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Edges that join all similar texts ``a`` of each ``bucket`` of ``size`` texts."""
-    chunk = F.pmod(F.xxhash64("a"), F.ceil(F.col("size") / BLOCK))
-    blocks = stored(rest.join(sets.withColumnRenamed("row", "a"), "a").groupBy("bucket", chunk.alias("chunk"))
+    chunks = F.ceil(F.col("size") / BLOCK)
+    blocks = stored(rest.join(sets.withColumnRenamed("row", "a"), "a")
+                    .groupBy("bucket", chunks.alias("chunks"), F.pmod(F.xxhash64("a"), chunks).alias("chunk"))
                     .agg(F.collect_list(F.struct("a", "shingles")).alias("t"))
-                    .select("bucket", "chunk", F.col("t.a").alias("rows"), F.col("t.shingles").alias("sets")), "blocks")
-    other = blocks.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("chunk", "rows", "sets")])
-    pairs = blocks.join(other, "bucket").where("chunk <= chunk_2").select(
+                    .select("bucket", "chunks", "chunk", F.col("t.a").alias("rows"), F.col("t.shingles").alias("sets")), "blocks")
+    pairs = _block_pairs(blocks).select(
         (F.col("chunk") == F.col("chunk_2")).alias("same"), "rows", "sets", "rows_2", "sets_2")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelforge.llm.darts import signatures
 from panelforge.llm.language import fit_language, predict_language
 from panelforge.llm.mixing import mix_sources
-from panelforge.llm.near_duplicates import near_duplicates
+from panelforge.llm.near_duplicates import _block_pairs, _links_in_full, near_duplicates
 from panelforge.llm.personal_data import find_personal_data, fit_tagger, mask, pattern_spans, training_snippets
 from panelforge.llm.piece_counts import CountingTrie, count_pieces
 from panelforge.llm.pieces import AgendaEncoder, encode_texts, model_bytes
@@ -107,6 +107,31 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_block_pairs_of_one_bucket_are_spread(spark):
+    # Tables this small would be broadcast and their partitions merged.
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in held}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        for n in (1, 2, 11, 12):
+            blocks = spark.createDataFrame([(7, n, i, [i], [[i]]) for i in range(n)],
+                                           "bucket long, chunks long, chunk long, rows array<long>, sets array<array<int>>")
+            got = _block_pairs(blocks).withColumn("task", F.spark_partition_id()).collect()
+            assert sorted(tuple(sorted((r.rows[0], r.rows_2[0]))) for r in got) == [(i, j) for i in range(n) for j in range(i, n)]
+        assert len({r.task for r in got}) > 4
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_links_in_full_join_texts_of_different_blocks(spark):
+    n = 700  # three blocks; texts i and i + 350 are alike
+    sets = spark.createDataFrame([(i, [10 * (i % 350) + k for k in range(5)]) for i in range(n)], "row long, shingles array<int>")
+    rest = sets.select(F.lit(1).cast("long").alias("bucket"), F.lit(n).cast("long").alias("size"), F.col("row").alias("a"))
+    assert {tuple(sorted(r)) for r in _links_in_full(rest, sets, 0.8).collect()} == {(i, i + 350) for i in range(350)}
+
+
 def test_mix_reaches_targets(spark, odd):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(1, 40), rng.choice("aaaaaaabc")) for i in range(3000)]
