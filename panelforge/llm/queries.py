@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.llm.exact_duplicates import exact_duplicates
 from panelforge.llm.exact_search import top_k
 from panelforge.llm.language import fit_language, held_out, predict_language
 from panelforge.llm.mixing import mix_sources
@@ -14,6 +15,8 @@ from panelforge.llm.personal_data import KINDS, find_personal_data, fit_tagger
 from panelforge.llm.piece_counts import count_pieces
 from panelforge.llm.pieces import encode_texts, model_bytes
 from panelforge.llm.quality import score_quality
+from panelforge.llm.source_divergence import source_divergence
+from panelforge.llm.token_alignment import align_tokens, vocabulary
 from panelforge.llm.web_archives import read_archives, write_archives
 from panelforge.session import new_run_dir
 
@@ -83,3 +86,18 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of greedy word pieces of every document."""
     return count_pieces(_table(spark, data_dir, "documents"), model_bytes())
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document and the one of each group that is kept."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each source apart."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return align_tokens(_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), model_bytes())
