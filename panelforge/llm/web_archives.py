@@ -7,7 +7,9 @@ revisit records that refer to it.
 
 Spark's text writer stores the archives, so they are committed like any other output, on any file
 system, and a lost task leaves nothing behind.  The separator it puts after each record is an
-empty skippable frame, which readers pass over.
+empty skippable frame, which readers pass over.  Spark starts a new file after a fixed number of
+frames; archives that are full before are filled up with empty ones, so each file is one archive of
+bounded size, however much one task writes.
 """
 
 from __future__ import annotations
@@ -16,12 +18,15 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.session import stored
+
 #: An empty skippable frame: its magic number, 0x184D2A50, and the length 0.
 SEPARATOR = "P*M\x18\0\0\0\0"
 #: Starts the frame that holds the dictionary.
@@ -29,6 +34,9 @@ DICTIONARY_MAGIC = 0x184D2A5D
 #: Bytes of a dictionary, and of the first records of an archive that it is trained on.
 DICTIONARY_BYTES = 64 << 10
 TRAINING_BYTES = 8 << 20
+#: Frames of an archive, and the bytes of its records that end it before.
+ARCHIVE_FRAMES = 4096
+ARCHIVE_BYTES = 64 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -70,6 +78,26 @@ def _compressed(records: Iterator[bytes]) -> Iterator[bytes]:
     yield from map(pack, records)
 
 
+def _bounded(records: Iterator[bytes]) -> Iterator[bytes]:
+    """The records of one archive; its dictionary takes a frame too."""
+    size = 0
+    for n, record in enumerate(records, 2):
+        yield record
+        size += len(record)
+        if n == ARCHIVE_FRAMES or size >= ARCHIVE_BYTES:
+            return
+
+
+def _archives(records: Iterator[bytes]) -> Iterator[bytes]:
+    """The frames of as many archives as the records fill, each with ``ARCHIVE_FRAMES`` frames."""
+    for first in records:
+        n = 0
+        for frame in _compressed(_bounded(chain([first], records))):
+            n += 1
+            yield frame
+        yield from [b""] * (ARCHIVE_FRAMES - n)
+
+
 def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html") -> None:
     """Write every row of ``pages`` as one record of the archives in the new folder ``path``.
@@ -80,17 +108,19 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"), F.sha1(html).alias("sha1"))
-    # Only payloads that occur again need to find their response.
+    # Only payloads that occur again need to find their response.  Their table is written first: its known size
+    # lets Spark send it to all tasks if it is small, and the pages then never travel.
     again = (rows.groupBy("sha1").agg(F.max("id").alias("refers"), F.count(F.lit(1)).alias("n")).where("n > 1")
              .select("sha1", "refers"))
+    again = stored(again, "repeated-payloads")
     rows = (rows.join(again, "sha1", "left")
             .withColumn("refers", F.when(~F.col("refers").eqNullSafe(F.col("id")), F.col("refers")))
-            .select("id", "url", F.encode("html", "utf-8").alias("html"), "sha1", "refers").hint("rebalance"))
+            .select("id", "url", F.encode("html", "utf-8").alias("html"), "sha1", "refers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(*(x.as_py() for x in row), date) for b in batches for row in zip(*b.columns, strict=True))
         held, size = [], 0
-        for frame in _compressed(records):
+        for frame in _archives(records):
             held.append(frame)
             size += len(frame)
             if size > 4 << 20:
@@ -100,7 +130,7 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["frame"])
 
     (rows.mapInArrow(run, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", SEPARATOR).text(path))
+     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", ARCHIVE_FRAMES).text(path))
 
 
 def _frames(data: bytes) -> Iterator[bytes]:

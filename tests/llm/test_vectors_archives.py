@@ -71,3 +71,17 @@ def test_archives_round_trip(spark, tmp_path):
             assert (r.record_type, r.refers_to, bytes(r.payload)) == ("response", None, payload)
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/e", "2024-01-01T00:00:00Z")
     assert read_archives(spark, f"{tmp_path}/e").count() == 0
+
+
+def test_archives_of_repeated_rows_and_rows_without_ids(spark, tmp_path):
+    small = [(i, "u", f"page {i}") for i in range(10_000)]  # more records than one archive takes
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "u", "same"), (None, "u", "same"), (None, "u", "no id"), (None, "u", "no id")]
+    df = spark.createDataFrame([(*r, "x") for r in small + rows], "page_id long, url string, html string, refers string").coalesce(1)
+    write_archives(df, f"{tmp_path}/w", "2024-01-01T00:00:00Z")
+    assert spark.read.format("binaryFile").load(f"{tmp_path}/w").count() == 3
+    back = read_archives(spark, f"{tmp_path}/w")
+    assert back.count() == len(small) + len(rows)
+    found = sorted((str(r.page), r.record_type, str(r.refers_to)) for r in back.collect() if r.payload_bytes in (4, 5) and int(r.page or 0) < 3
+                   and (r.payload is None or not bytes(r.payload).startswith(b"page")))
+    assert found == [("1", "revisit", "2"), ("2", "response", "None"), ("2", "response", "None"), ("None", "response", "None"),
+                     ("None", "response", "None"), ("None", "revisit", "2")]
