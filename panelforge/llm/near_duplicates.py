@@ -59,7 +59,7 @@ def _sketches(docs: DataFrame, words: int, bands: int, rows: int, repeats: bool)
     """``digest``, ``bands`` and ``shingles`` of each ``__text``, beside ``__id``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), 4 << 20):
                 n = len(texts)
                 found, counts, owner = shingles(texts, words)
                 weights = counts if repeats else np.ones(len(found), np.int64)

@@ -113,13 +113,13 @@ def fit_quality(docs: DataFrame, text_col: str = "text") -> QualityModel | None:
     """
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for _, texts in text_slices(b.column(0)):
+            for _, texts in text_slices(b.column(0), 4 << 20):
                 found, n = np.unique(votes(texts), axis=0, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.list_(pa.int64())), pa.array(n)], ["votes", "n"])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for _, texts in text_slices(b.column(0)):
+            for _, texts in text_slices(b.column(0), 4 << 20):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(votes(texts).tolist(), pa.list_(pa.int64())), pa.array([x.tobytes() for x in features(texts)])],
                     ["votes", "x"])
