@@ -57,7 +57,8 @@ class BoostedPreset:
 
     learning rate -> stepSize, feature fraction -> featureSubsetStrategy, bagging fraction ->
     subsamplingRate, about 100 leaves -> maxDepth 7, class balance -> weightCol.  ``rounds`` is the
-    most that is ever fitted; the validation rows decide how many are kept (:func:`fit_boosted`).
+    most that is ever fitted; fitting ends when ``patience`` rounds have not lowered the validation rows' log loss, and
+    these rows decide how many rounds are kept (:func:`fit_boosted`).
     At least ``first_rounds`` are: the first tree weighs 1 and each later one ``step_size``, so fewer would
     leave the score to the first tree.  A leaf holds ``rows_per_leaf`` rows, or one row in ``rows_per_leaf_share`` of a tree's sample
     where that is less, so that small tables can be split at all.
@@ -66,6 +67,7 @@ class BoostedPreset:
     step_size: float = 0.02
     rounds: int = 6000
     first_rounds: int = 64
+    patience: int = 50
     max_depth: int = 7
     feature_fraction: float = 0.5
     bagging_fraction: float = 0.5
@@ -124,29 +126,28 @@ def round_scores(model, path: str, valid: DataFrame, key: str, label: str) -> Da
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame, preset: BoostedPreset, key: str, label: str, path: str):
-    """Boosted trees with as many rounds as still improve the ranking of the rows of ``valid``.
+    """Boosted trees with as many rounds as still improve the rows of ``valid``.
 
-    That is the smallest number whose rank score lies within one standard error (at most half the inverse
-    root of the positives) of the best, and never less than the preset's first rounds.  The rounds tried
-    double until it lies in their first half, or the preset's limit is reached.  ``path`` keeps each
-    attempt with its scores per round, and the chosen ``model``.  Where ``valid`` lacks a class, nothing
-    can be ranked and the first attempt stays.
+    The rounds tried double until their log loss has not improved for the preset's patience, or the preset's limit is
+    reached.  Of the rounds whose log loss lies within one percent of the lowest, the one with the best rank score is kept, and
+    never less than the preset's first rounds.  ``path`` keeps each attempt with its scores per round, and the chosen
+    ``model``.  Where ``valid`` lacks a class, nothing can be ranked and the first attempt stays.
     """
     spark = train.sparkSession
     train, count = balance_weights(train, label)
-    rounds = min(preset.first_rounds, preset.rounds)
+    first = rounds = min(preset.first_rounds, preset.rounds)
     while True:
         attempt = f"{path}/rounds={rounds}"
         model = preset.estimator(rounds, count, label).fit(train)
         model.write().save(f"{attempt}/model")
         round_scores(model, f"{attempt}/model", valid, key, label).write.parquet(f"{attempt}/scores")
-        scores = spark.read.parquet(f"{attempt}/scores")
-        near_best = scores.agg(F.max(F.col("rank_score") - 0.5 / F.sqrt("positives"))).first()[0]
-        enough = scores.where(F.col("rank_score") >= near_best).agg(F.min("round")).first()[0] if near_best is not None else 0
-        if 2 * enough <= rounds or rounds == preset.rounds:
+        scores = spark.read.parquet(f"{attempt}/scores").where("rank_score is not null")
+        lowest, at = scores.agg(F.min("log_loss"), F.min_by("round", F.struct("log_loss", "round"))).first()
+        if lowest is None or rounds - at >= preset.patience or rounds == preset.rounds:
             break
         rounds = min(2 * rounds, preset.rounds)
-    best = max(enough, min(preset.first_rounds, preset.rounds))
+    near = scores.where(F.col("log_loss") <= 1.01 * (lowest or 0.0))
+    best = max(first, near.agg(F.max_by("round", F.struct("rank_score", -F.col("round")))).first()[0] or 0)
     if best < rounds:  # the same seed grows the same first trees
         model = preset.estimator(best, count, label).fit(train)
     model.write().save(f"{path}/model")
@@ -188,9 +189,15 @@ def fold_average(models, data: DataFrame, key: str, out: str = "prediction") ->
     return scored.select(key, (total / F.lit(float(len(cols)))).alias(out))
 
 
-def split_gains(spark: SparkSession, path: str, features) -> DataFrame:
-    """``(feature, importance)``: the total loss reduction of each feature's splits in a model saved at ``path``."""
+def split_totals(spark: SparkSession, path: str, features) -> DataFrame:
+    """``(feature, importance, splits)``: total loss reduction and number of each feature's splits in a model saved at ``path``."""
     gains = (tree_nodes(spark, path).where("leftChild >= 0").groupBy(F.col("split.featureIndex").alias("index"))
-             .agg(F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("gain")))
+             .agg(F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("gain"), F.count(F.lit(1)).alias("splits")))
     names = spark.createDataFrame(list(enumerate(features)), "index int, feature string")
-    return names.join(gains, "index", "left").select("feature", F.coalesce("gain", F.lit(0.0)).alias("importance"))
+    return names.join(gains, "index", "left").select("feature", F.coalesce("gain", F.lit(0.0)).alias("importance"),
+                                                     F.coalesce("splits", F.lit(0)).alias("splits"))
+
+
+def split_gains(spark: SparkSession, path: str, features) -> DataFrame:
+    """``(feature, importance)``: the total loss reduction of each feature's splits in a model saved at ``path``."""
+    return split_totals(spark, path, features).drop("splits")

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.functions.columns import null_or_nan
-from panelforge.operators.ranking import exact_quantiles
+from panelforge.functions.columns import nan_to_null, null_or_nan
+from panelforge.operators.ranking import exact_quantiles, ranked_running
+from panelforge.session import stored
 
 
 def null_profile(df: DataFrame, columns=None) -> DataFrame:
@@ -88,3 +89,33 @@ def describe(df: DataFrame, columns, exact: bool = True, accuracy: int = 10000,
     return (out.join(qs, "column_name", "left")
                .select("column_name", "row_count", "value_count", "mean", "std", "min_value",
                        "p25", "p50", "p75", "max_value"))
+
+
+def distribution_drift(first: DataFrame, second: DataFrame, columns, names=("train", "test")) -> DataFrame:
+    """How far the distribution of each numeric column lies apart in two tables.
+
+    ``ks_distance`` is the largest difference, over all x, between the shares of values up to x; it is NULL if a table
+    has no value.  Equal values are counted before they are ranked, and both tables are ranked together, so one
+    pass over the distinct values yields all running shares.  NULL and NaN are missing; their shares and the number of
+    values are given per table.
+    """
+    def counted(df: DataFrame, side: int) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(c).cast("double").alias("value")) for c in columns]))
+        n = df.select(cells.alias("c")).groupBy("c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n"))
+        return n.select("column_name", "value", *[(F.col("n") if i == side else F.lit(0).cast("long")).alias(f"n{i}") for i in (0, 1)])
+
+    counts = stored(counted(first, 0).union(counted(second, 1)).groupBy("column_name", "value")
+                    .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "value-counts")
+    ranked = ranked_running(counts.where("value is not null"), [F.col("value").asc()], partition_cols=["column_name"],
+                            sums={"upto0": F.col("n0"), "upto1": F.col("n1")}, totals={"all0": F.col("n0"), "all1": F.col("n1")})
+    apart = F.abs(F.try_divide("upto0", "all0") - F.try_divide("upto1", "all1"))
+    distance = ranked.groupBy("column_name").agg(F.max(apart).alias("ks_distance"))
+    known = F.col("value").isNotNull()
+    sizes = counts.groupBy("column_name").agg(*[F.sum(f"n{i}").alias(f"rows{i}") for i in (0, 1)],
+                                              *[F.sum(F.when(known, F.col(f"n{i}")).otherwise(0)).alias(f"all{i}") for i in (0, 1)])
+    every = first.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    joined = every.join(sizes, "column_name", "left").join(distance, "column_name", "left")
+    return joined.select(
+        "column_name", *[F.coalesce(f"all{i}", F.lit(0)).cast("long").alias(f"{n}_count") for i, n in enumerate(names)],
+        *[F.try_divide(F.col(f"rows{i}") - F.col(f"all{i}"), f"rows{i}").alias(f"{n}_missing_share") for i, n in enumerate(names)],
+        "ks_distance")

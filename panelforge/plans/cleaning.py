@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import nan_to_null, quantize
 from panelforge.operators import cleaning
 from panelforge.operators.ranking import sample_keys
-from panelforge.session import new_run_dir
+from panelforge.session import new_run_dir, stored
 from panelforge.sources import stores
 from panelforge.sources.statements import read_statements, statement_schema, statements_long
 from panelforge.spec import (D63_CODES, D64_CODES, DATE, FILE_COL, KEY, MEASURES, ROW_COL, TEXT_CODES,
@@ -143,8 +145,18 @@ def distinct_test_customers(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/test_ids")
 
 
-def _prepared_split(spark, data_dir, split):
-    return prepared(read_statements(spark, _path(data_dir, f"{split}_statements")))
+def _write_stores(statements: DataFrame, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """The prepared panel and the paths of its family stores.
+
+    The statements are read and coded once, into a table from which each store takes its columns; a code without a
+    number fails there, before any store is written.
+    """
+    panel = stored(prepared(statements), "prepared-panel")
+    return panel, stores.write_family_stores(panel, path)
+
+
+def _split(spark, data_dir, split):
+    return read_statements(spark, _path(data_dir, f"{split}_statements"))
 
 
 def family_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,8 +164,7 @@ def family_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or new_run_dir(spark, "family_store")
     rows = []
     for split in SPLITS:
-        df = _prepared_split(spark, data_dir, split)
-        paths = stores.write_family_stores(df, f"{out}/{split}")
+        _, paths = _write_stores(_split(spark, data_dir, split), f"{out}/{split}")
         for fam, path in paths.items():
             written = spark.read.parquet(path)
             visible = [c for c in written.columns if c not in (FILE_COL, ROW_COL)]
@@ -164,8 +175,7 @@ def family_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def join_families(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejoin the five training family stores into the prepared panel, long form."""
     out = out_dir or new_run_dir(spark, "join_families")
-    df = _prepared_split(spark, data_dir, "train")
-    paths = stores.write_family_stores(df, f"{out}/train")
+    _, paths = _write_stores(_split(spark, data_dir, "train"), f"{out}/train")
     joined = stores.join_families(stores.read_family_stores(spark, paths))
     return coded_long(joined)
 
@@ -177,19 +187,22 @@ def prepare_statement_stores(spark: SparkSession, data_dir: str, out_dir: str |
     An unmapped D_63 or D_64 value fails the job before anything is written.
     """
     out = out_dir or new_run_dir(spark, "prepare_statement_stores")
+    return store_statements({split: _split(spark, data_dir, split) for split in SPLITS}, out)
+
+
+def store_statements(statements: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the family stores of each split and the test ids under ``out``; the prepared rows in long form."""
     parts = []
-    for split in SPLITS:
-        df = _prepared_split(spark, data_dir, split)
-        paths = stores.write_family_stores(df, f"{out}/{split}")
-        joined = stores.join_families(stores.read_family_stores(spark, paths))
-        parts.append(coded_long(joined.withColumn("split", F.lit(split)), extra=("split",)))
-    test_ids = spark.read.parquet(f"{out}/test/family=D").select(KEY).distinct()
-    test_ids.write.mode("errorifexists").parquet(f"{out}/test_ids")
-    return parts[0].unionByName(parts[1])
+    for split, rows in statements.items():
+        panel, _ = _write_stores(rows, f"{out}/{split}")
+        parts.append(coded_long(panel.withColumn("split", F.lit(split)), extra=("split",)))
+        if split == "test":
+            panel.select(KEY).distinct().write.mode("errorifexists").parquet(f"{out}/test_ids")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def statement_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rows breaking the id format or the code lists, written to a quarantine table."""
+    """Rows breaking the id format or the code lists, written to a quarantine table; the others go to the family stores."""
     out = out_dir or new_run_dir(spark, "statement_validation")
     bad = []
     for split in SPLITS:
@@ -198,6 +211,7 @@ def statement_validation(spark: SparkSession, data_dir: str, out_dir: str | None
         bad.append(quarantined.select(F.lit(split).alias("split"), KEY, DATE, "reason"))
     q = bad[0].unionByName(bad[1])
     q.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    store_statements({split: valid_statements(spark, data_dir, split) for split in SPLITS}, out)
     return spark.read.parquet(f"{out}/quarantine")
 
 

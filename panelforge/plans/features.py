@@ -14,6 +14,7 @@ from panelforge.operators import sequence
 from panelforge.operators.ranking import exact_quantiles
 from panelforge.operators.entity import (FeatureRecipe, stats_long, statement_recipe,
                                          wide_to_long)
+from panelforge.session import new_run_dir
 from panelforge.sources.statements import read_statements, statements_long
 from panelforge.spec import (CATEGORICAL, CONTINUOUS, DATE, KEY, STATEMENT_SPEC,
                              StatementTables, TEXT_CODES, MEASURES, family_of)
@@ -166,9 +167,33 @@ def recipe_long(wide: DataFrame) -> DataFrame:
     return wide_to_long(wide, KEY, feats, text_cols=text)
 
 
-def feature_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recipe feature of every customer as ``(customer_ID, feature, value, text_value)``."""
-    return recipe_long(recipe_wide(train_statements(spark, data_dir)))
+def feature_recipe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every recipe feature of every customer as ``(customer_ID, feature, value, text_value)``.
+
+    The run folder keeps the feature table, one row per customer.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'feature_recipe')}/features"
+    recipe_wide(train_statements(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return recipe_long(spark.read.parquet(path))
+
+
+#: Blocks of a recipe with quarterly, half-year and year-on-year windows: the block and its interval, window or position.
+LONG_WINDOWS = (*[("recent_diff", n) for n in (3, 6, 12)], *[("recent_mean", n) for n in (3, 6, 12)],
+                *[("rolling_gap_stats", n) for n in (6, 12)], *[("recent_gap", n) for n in range(1, 13)])
+
+
+def custom_feature_recipe(spark: SparkSession, data_dir: str, blocks=LONG_WINDOWS, columns=tuple(CONTINUOUS)) -> DataFrame:
+    """Features of a user-declared list of blocks, in long form.
+
+    ``blocks`` names a block and its length each; ``recent_diff`` and ``recent_mean`` cover all ``columns``.
+    """
+    recipe = FeatureRecipe(SPEC)
+    add = {"recent_diff": lambda n: recipe.add_recent_diff(columns, n), "recent_mean": lambda n: recipe.add_recent_mean(columns, n),
+           "rolling_gap_stats": recipe.add_rolling_gap_stats, "recent_gap": recipe.add_recent_gap}
+    for block, length in blocks:
+        add[block](length)
+    wide = recipe.transform(train_statements(spark, data_dir, list(columns)))
+    return wide_to_long(wide, KEY, recipe.feature_names()).select(KEY, "feature", "value")
 
 
 def statement_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import importance as imp
+from panelforge.session import new_run_dir
 from panelforge.spec import StatementTables
 
 
@@ -14,9 +15,12 @@ def _means(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.mean_fold_importance(df.select("run_name", "fold", "feature", "importance"))
 
 
-def mean_fold_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's importance averaged over the run's folds."""
-    return _means(spark, data_dir).select("run_name", "feature", "importance")
+def mean_fold_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each feature's importance averaged over the run's folds; the run folder keeps the table, most important first."""
+    means = _means(spark, data_dir).select("run_name", "feature", "importance")
+    path = f"{out_dir or new_run_dir(spark, 'mean_fold_importance')}/feature_importance"
+    means.orderBy(F.desc("importance"), "run_name", "feature").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def top_features(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:

@@ -10,6 +10,7 @@ fitted stage is kept and applied unchanged to new customers.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -23,7 +24,7 @@ from panelforge.functions.columns import code_map
 from panelforge.operators import embeddings as emb
 from panelforge.operators import learners, metrics
 from panelforge.operators.encoders import FrequencyEncoder, MappingModel, TargetEncoder
-from panelforge.operators.entity import FeatureRecipe
+from panelforge.operators.entity import FeatureRecipe, wide_to_long
 from panelforge.operators.ranking import sample_keys, stratified_folds
 from panelforge.operators.selection import null_shares
 from panelforge.plans.features import recipe_wide, train_statements
@@ -293,6 +294,29 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def new_customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clusters, components and target encodings of training and test customers, by stages fitted on training customers.
+
+    The stages are saved to the run folder and applied as loaded from there; nothing is fitted on test customers.
+    """
+    run = out_dir or new_run_dir(spark, "new_customer_features")
+    wide = {split: _persist(recipe_wide(_statements(spark, data_dir, split)), f"{run}/{split}_recipe") for split in ("train", "test")}
+    fit_training_stages(wide["train"], _labels(spark, data_dir)).save(spark, f"{run}/stages")
+    return apply_stages(spark, f"{run}/stages", wide, run)
+
+
+def apply_stages(spark: SparkSession, path: str, wide: dict[str, DataFrame], run: str) -> DataFrame:
+    """``(split, customer_ID, feature, value)`` of the stages saved at ``path`` on each recipe table of ``wide``."""
+    stages = TrainingStages.load(spark, path)
+    names = [c for family in stages.embeddings.stages for c in stages.embeddings.columns(family)]
+    names += [f"{stages.encoder.prefix}{c}" for c in TEXT_CODES]
+    parts = []
+    for split, table in wide.items():
+        fitted = _persist(stages.transform(table).select(KEY, *names), f"{run}/{split}_fitted")
+        parts.append(wide_to_long(fitted, KEY, names).select(F.lit(split).alias("split"), KEY, "feature", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- learners ------------------------------------------------------------------
 
 def _with_folds(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
@@ -340,12 +364,18 @@ def _fit_folds(table: DataFrame, feats, preset, run: str):
 
 
 def _selected(table: DataFrame, run: str, n: int = 2000, fraction: float = 0.3, seed: int = 0, preset=None) -> DataFrame:
-    """Top ``n`` features by total split gain of trees fitted on a seeded customer sample."""
+    """Top ``n`` features by total split gain of trees fitted on a seeded customer sample.
+
+    One fold of the sample tells how many rounds help; the trees that count are then fitted on the whole sample.
+    """
     feats = learners.numeric_features(table)
     drawn = sample_keys(table.select(KEY), KEY, fraction, seed)
     data = _persist(_design(table.join(drawn, KEY, "left_semi"), feats, extra=["target", "fold"]), f"{run}/selection/design")
-    _fit_boosted(data, preset or learners.BoostedPreset(rounds=10_000), f"{run}/selection")
-    return learners.split_gains(table.sparkSession, f"{run}/selection/model", feats).orderBy(
+    preset = preset or learners.BoostedPreset(rounds=10_000)
+    rounds = _fit_boosted(data, preset, f"{run}/selection").getNumTrees
+    whole, count = learners.balance_weights(data, "target")
+    preset.estimator(rounds, count, "target").fit(whole).write().save(f"{run}/selection/whole_sample")
+    return learners.split_gains(table.sparkSession, f"{run}/selection/whole_sample", feats).orderBy(
         F.desc("importance"), "feature").limit(n)
 
 
@@ -401,6 +431,11 @@ def _write_reports(spark, run, models, feats, oof):
                                          for i in range(len(models))])
     mean = imp.groupBy("feature").agg(F.avg("importance").alias("importance")).orderBy(F.desc("importance"), "feature")
     write_csv(mean, f"{run}/feature_importance")
+    return _write_scores(spark, run, oof)
+
+
+def _write_scores(spark, run, oof):
+    """Write and return the rank score of each fold and of all rows, and the AUC."""
     comp = metrics.rank_components(
         oof.unionByName(oof.withColumn("fold", F.lit(None).cast("int"))), ["fold"], "score", "target", KEY)
     scores = metrics.rank_score(comp, ["fold"])
@@ -420,6 +455,95 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, preset: learners.Boos
     return _persist(oof, f"{run}/oof").select(KEY, F.col("score").alias("target"))
 
 
+def _recipe_name(feature: str) -> str:
+    """The recipe's name of a design column; text codes enter the design as numbers under names of their own."""
+    return LAST.format(feature.removeprefix("fe_code_")) if feature.startswith("fe_code_") else feature
+
+
+def fold_model_gains(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None, out_dir: str | None = None) -> DataFrame:
+    """Total split gain of every recipe feature in each of the five fold models, their mean, and the number of splits.
+
+    The run folder keeps ``feature_importance``, the features by descending mean gain.
+    """
+    from panelforge.sources.files import write_csv
+    run = out_dir or new_run_dir(spark, "fold_model_gains")
+    table = _fold_training_rows(spark, data_dir, run)
+    feats = learners.numeric_features(table)
+    models, _ = _fit_folds(table, feats, preset, run)
+    names = [_recipe_name(f) for f in feats]
+    folds = range(len(models))
+    gains = reduce(DataFrame.unionByName, [
+        learners.split_totals(spark, f"{run}/folds/{i}/model", names).withColumn("fold", F.lit(i)) for i in folds])
+    out = gains.groupBy("feature").agg(
+        (F.sum("importance") / len(models)).alias("importance"),
+        *[F.sum(F.when(F.col("fold") == i, F.col("importance")).otherwise(0.0)).alias(f"gain_fold_{i}") for i in folds],
+        F.sum("splits").alias("split_count"))
+    out = _persist(out, f"{run}/gains")
+    write_csv(out.select("feature", "importance").orderBy(F.desc("importance"), "feature"), f"{run}/feature_importance")
+    return out
+
+
+def boosting_round_scores(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Rank score of each fold model after every boosting round, on its held-out fold and on the rows it was trained on.
+
+    The scores are kept with each fold model, as ``round_scores``.
+    """
+    run = out_dir or new_run_dir(spark, "boosting_round_scores")
+    table = _fold_training_rows(spark, data_dir, run)
+    models, _ = _fit_folds(table, learners.numeric_features(table), preset, run)
+    data = spark.read.parquet(f"{run}/design")
+
+    def scored(i: int) -> DataFrame:
+        path = f"{run}/folds/{i}"
+        held_out, trained = (learners.round_scores(models[i], f"{path}/model", data.where(rows), KEY, "target").select(
+            "round", F.col("rank_score").alias(name)) for rows, name in
+            ((F.col("fold") == i, "eval_score"), (F.col("fold") != i, "train_score")))
+        every = spark.range(1, models[i].getNumTrees + 1).select(F.col("id").cast("int").alias("round"))
+        both = every.join(held_out, "round", "left").join(trained, "round", "left")
+        best = both.where("eval_score is not null").agg(F.max_by("round", F.struct("eval_score", -F.col("round")))).first()[0]
+        out = both.select(F.lit(i).alias("fold"), "round", "eval_score", "train_score", (F.col("round") == F.lit(best or 0)).alias("is_best"))
+        return _persist(out, f"{path}/round_scores")
+
+    with ThreadPoolExecutor(len(models)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(scored, range(len(models))))
+
+
+def refit_per_fold_scores(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None, n_select: int = 2000,
+                          out_dir: str | None = None) -> DataFrame:
+    """Out-of-fold scores for which everything, encodings and feature selection included, is fitted on the other folds.
+
+    Each fold's run folder keeps its fitted ``stages``, its ``model`` and the names of its ``features``; ``scores`` reports the rank
+    score of each fold and of all rows, and the AUC.
+    """
+    run = out_dir or new_run_dir(spark, "refit_per_fold_scores")
+    table = _fold_training_rows(spark, data_dir, run)
+    recipe = table.drop("target", "fold", *[f"fe_code_{c}" for c in TEXT_CODES])
+    labels = table.select(KEY, "target", "fold")
+    encoded = [f"{TargetEncoder(()).prefix}{c}" for c in TEXT_CODES]
+
+    def one(i: int) -> DataFrame:
+        path = f"{run}/folds/{i}"
+        others = labels.where(F.col("fold") != i)
+        stages = fit_training_stages(recipe.join(others.select(KEY), KEY, "left_semi"), others.select(KEY, "target"))
+        stages.save(spark, f"{path}/stages")
+        full = _persist(stages.transform(recipe).join(labels, KEY), f"{path}/features")
+        feats = learners.numeric_features(full)
+        if len(feats) > n_select:  # a sample of the other folds chooses; one of them tells when to stop
+            rest = full.where(F.col("fold") != i).withColumn("fold", F.when(F.col("fold") == (i + 1) % 5, 0).otherwise(1))
+            feats = [r["feature"] for r in _selected(rest, path, n_select, preset=preset).collect()]
+        spark.createDataFrame([(f,) for f in feats], "feature string").write.parquet(f"{path}/selected")
+        data = _persist(_design(full, feats, extra=["target", "fold", *encoded]), f"{path}/design")
+        model = _fit_boosted(data, preset, path, fold=i)
+        scored = learners.positive_probability(model.transform(data.where(F.col("fold") == i)), "score")
+        return _persist(scored.select(KEY, "fold", "target", "score", *encoded), f"{path}/oof")
+
+    with ThreadPoolExecutor(5) as pool:
+        oof = reduce(DataFrame.unionByName, pool.map(one, range(5)))
+    _write_scores(spark, run, oof)
+    return oof.select(KEY, "fold", F.col("score").alias("target"), *encoded)
+
+
 def train_default_model(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """End-to-end training: features, selection, five folds; out-of-fold default scores."""
     run = new_run_dir(spark, "train_default_model")
@@ -472,9 +596,10 @@ def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = Fals
     _, stages, models, oof, feats = _train(spark, data_dir, run, preset)
     _write_reports(spark, run, models, feats, oof)
     if debug:
-        return spark.createDataFrame([], "customer_ID string, prediction double")
-    sub = _persist(_predict(spark, data_dir, run, stages, models, feats), f"{run}/submission_rows")
-    write_csv(sub.orderBy(KEY), f"{run}/submission")
+        sub = spark.createDataFrame([], "customer_ID string, prediction double")
+    else:
+        sub = _persist(_predict(spark, data_dir, run, stages, models, feats), f"{run}/submission_rows")
+        write_csv(sub.orderBy(KEY), f"{run}/submission")
     spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("errorifexists").text(f"{run}/completed")
     return sub
 

@@ -53,6 +53,11 @@ def null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("column_name", "train_nulls", "test_nulls"))
 
 
+def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the distributions of each measure in training and test statements, with missing shares."""
+    return profile.distribution_drift(_raw(spark, data_dir, "train_statements"), _raw(spark, data_dir, "test_statements"), MEASURES)
+
+
 def nulls_by_month(spark: SparkSession, data_dir: str, column: str = "B_37") -> DataFrame:
     """Missing values of one test measure per statement month ('YYYYMM')."""
     df = _raw(spark, data_dir, "test_statements")
@@ -154,3 +159,29 @@ SELECT bin, CAST(target AS INTEGER) AS target, any_value(lo) + bin * any_value(w
        any_value(lo) + (bin + 1) * any_value(w) AS bin_high, CAST(count(*) AS BIGINT) AS row_count
 FROM h GROUP BY bin, target
 """
+
+MEASURE_DRIFT_SQL = """
+WITH train_values AS (SELECT * EXCLUDE (customer_ID, S_2, D_63, D_64) FROM train_statements),
+test_values AS (SELECT * EXCLUDE (customer_ID, S_2, D_63, D_64) FROM test_statements),
+cells AS (
+  SELECT true AS train, column_name, value
+  FROM train_values UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+  UNION ALL
+  SELECT false, column_name, value
+  FROM test_values UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+counts AS (
+  SELECT column_name, count(*) FILTER (train) AS train_rows, count(*) FILTER (NOT train) AS test_rows,
+         count(*) FILTER (train AND value IS NOT NULL AND NOT isnan(value)) AS train_count,
+         count(*) FILTER (NOT train AND value IS NOT NULL AND NOT isnan(value)) AS test_count
+  FROM cells GROUP BY column_name),
+steps AS (
+  SELECT column_name, value, count(*) FILTER (train) AS a, count(*) FILTER (NOT train) AS b
+  FROM cells WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY column_name, value),
+shares AS (
+  SELECT column_name, sum(a) OVER w / nullif(train_count, 0) AS a, sum(b) OVER w / nullif(test_count, 0) AS b
+  FROM steps JOIN counts USING (column_name) WINDOW w AS (PARTITION BY column_name ORDER BY value))
+SELECT column_name, train_count, test_count, (train_rows - train_count) / train_rows AS train_missing_share,
+       (test_rows - test_count) / test_rows AS test_missing_share, max(abs(a - b)) AS ks_distance
+FROM counts LEFT JOIN shares USING (column_name)
+GROUP BY column_name, train_count, test_count, train_rows, test_rows
+"""

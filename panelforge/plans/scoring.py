@@ -6,14 +6,18 @@ customer id; every metric is computed per run (and per fold where stated).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import metrics
 from panelforge.operators.ranking import stratified_folds as _folds
+from panelforge.session import stored
 from panelforge.spec import KEY, StatementTables
 
 RUN = "run_name"
+LOG = logging.getLogger(__name__)
 
 
 def scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +64,39 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank score per run and fold, plus one pooled row per run with a NULL fold."""
+    """Rank score per run and fold, plus one pooled row per run with a NULL fold; each is logged."""
     rows = scored_runs(spark, data_dir)
     both = rows.unionByName(rows.withColumn("fold", F.lit(None).cast("int")))
     comp = metrics.rank_components(both, [RUN, "fold"], "score", "label", KEY)
-    return metrics.rank_score(comp, [RUN, "fold"]).select(RUN, F.col("fold").cast("int"), "rank_score")
+    scores = stored(metrics.rank_score(comp, [RUN, "fold"]).select(RUN, F.col("fold").cast("int"), "rank_score"), "fold-scores")
+    for row in scores.orderBy(RUN, F.col("fold").asc_nulls_last()).toLocalIterator():  # a row per model run and fold
+        LOG.info("%s, %s: rank score %s", row[RUN], "all folds" if row["fold"] is None else f"fold {row['fold']}", row["rank_score"])
+    return scores
+
+
+#: The runs whose scores are blended.
+BLEND_RUNS = ("lgb_dart_seed0", "lgb_dart_seed1", "catboost_seed0")
+
+
+def search_blend_weights(spark: SparkSession, data_dir: str, runs=BLEND_RUNS) -> DataFrame:
+    """The rank score of every blend of three runs whose weights are whole tenths, over the customers that all runs score.
+
+    Every blend is a weighted sum of the same three columns, so one narrow pass makes all 66 and they are ranked together.
+    """
+    tables = StatementTables(data_dir)
+    scores = spark.read.parquet(tables.path("oof_scores")).groupBy(KEY).agg(
+        *[F.max(F.when(F.col(RUN) == r, F.col("target"))).alias(f"s{i}") for i, r in enumerate(runs)])
+    labels = spark.read.parquet(tables.path("statement_labels")).select(KEY, F.col("target").alias("label"))
+    rows = scores.join(labels, KEY).where("s0 is not null and s1 is not null and s2 is not null")
+    tenths = [(a, b, 10 - a - b) for a in range(11) for b in range(11 - a)]
+    weights = ["weight_1", "weight_2", "weight_3"]
+    blends = F.explode(F.array(*[F.struct(
+        *[F.lit(w).alias(n) for w, n in zip(t, weights, strict=True)],
+        F.round(sum((F.lit(w / 10) * F.col(f"s{i}") for i, w in enumerate(t)), F.lit(0.0)), 9).alias("score")) for t in tenths]))
+    blended = rows.select(KEY, "label", blends.alias("b")).select(KEY, "label", "b.*")
+    ranked = metrics.rank_score(metrics.rank_components(blended, weights, "score", "label", KEY), weights)
+    every = spark.createDataFrame(tenths, ", ".join(f"{w} int" for w in weights))
+    return every.join(ranked, weights, "left")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, n_splits: int = 5, seed: int = 0) -> DataFrame:

@@ -38,6 +38,16 @@ def test_rounds_scores_and_gains(spark, rows, tmp_path):
     assert gains["signal"] > gains["noise"] >= 0 and gains["constant"] == 0
 
 
+def test_training_goes_on_while_the_loss_falls(spark, rows, tmp_path):
+    preset = learners.BoostedPreset(rounds=128, first_rounds=8, patience=8, max_depth=2, step_size=0.1, feature_fraction=1.0)
+    model = learners.fit_boosted(rows.where("key % 4 != 0"), rows.where("key % 4 = 0"), preset, "key", "target", str(tmp_path))
+    last = max(int(p.name.removeprefix("rounds=")) for p in tmp_path.glob("rounds=*"))
+    loss = [r["log_loss"] for r in spark.read.parquet(f"{tmp_path}/rounds={last}/scores").orderBy("round").collect()]
+    assert last > 8 and loss[7] > 1.01 * min(loss)
+    assert last == 128 or last - (loss.index(min(loss)) + 1) >= 8
+    assert loss[model.getNumTrees - 1] <= 1.01 * min(loss)
+
+
 @pytest.mark.parametrize("left", ["target = 0", "false"])
 def test_nothing_to_rank(rows, tmp_path, left):
     model = learners.fit_boosted(rows, rows.where(left), QUICK, "key", "target", str(tmp_path))
@@ -55,3 +65,18 @@ def test_classifier_ranks_held_out_customers(spark, mid_dir, tmp_path):
     got = modeling.boosted_classifier(spark, mid_dir, out_dir=f"{tmp_path}/run")
     labels = spark.read.parquet(f"{mid_dir}/statement_labels.parquet")
     assert metrics.binary_auc_value(got.join(labels, "customer_ID"), "prediction", "target") >= 0.7
+
+
+def test_fold_models_report_gains_and_rounds(spark, mid_dir, tmp_path):
+    gains = modeling.fold_model_gains(spark, mid_dir, preset=QUICK, out_dir=f"{tmp_path}/gains").toPandas()
+    folds = gains[[f"gain_fold_{i}" for i in range(5)]]
+    assert (folds >= 0).all(axis=None) and gains["importance"].to_numpy() == pytest.approx(folds.mean(axis=1).to_numpy())
+    assert ((gains["importance"] == 0) == (gains["split_count"] == 0)).all() and gains["feature"].is_unique
+    wide = spark.read.parquet(f"{tmp_path}/gains/training_rows")
+    assert set(gains["feature"]) == {c for c in wide.columns if c.startswith("fe_") and not c.startswith("fe_code_")}
+    rounds = modeling.boosting_round_scores(spark, mid_dir, preset=QUICK, out_dir=f"{tmp_path}/rounds").toPandas()
+    for fold, own in rounds.sort_values("round").groupby("fold"):
+        assert own["round"].tolist() == list(range(1, len(own) + 1)) and len(own) >= 8
+        assert own["round"][own["is_best"]].tolist() == [own["eval_score"].to_numpy().argmax() + 1]
+        assert own["train_score"].iloc[-1] > own["eval_score"].iloc[-1] - 0.5
+        assert spark.read.parquet(f"{tmp_path}/rounds/folds/{fold}/round_scores").count() == len(own)

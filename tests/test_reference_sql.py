@@ -20,7 +20,7 @@ CASES = {
     importance: ["mean_fold_importance", "top_features", "importance_by_kind", "importance_by_source",
                  "importance_by_group_stat", "importance_by_group_column", "importance_by_rolling_window",
                  "importance_by_diff_interval"],
-    profiling: ["value_histogram", "bucket_profile", "null_profile", "null_drift", "nulls_by_month",
+    profiling: ["value_histogram", "bucket_profile", "null_profile", "null_drift", "measure_drift", "nulls_by_month",
                 "describe_columns", "target_rate_by_code"],
     blending: ["blend_submissions"],
     modeling: ["frequency_encode"],
