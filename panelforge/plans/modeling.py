@@ -509,41 +509,6 @@ def boosting_round_scores(spark: SparkSession, data_dir: str, preset: learners.B
         return reduce(DataFrame.unionByName, pool.map(scored, range(len(models))))
 
 
-def refit_per_fold_scores(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None, n_select: int = 2000,
-                          out_dir: str | None = None) -> DataFrame:
-    """Out-of-fold scores for which everything, encodings and feature selection included, is fitted on the other folds.
-
-    Each fold's run folder keeps its fitted ``stages``, its ``model`` and the names of its ``features``; ``scores`` reports the rank
-    score of each fold and of all rows, and the AUC.
-    """
-    run = out_dir or new_run_dir(spark, "refit_per_fold_scores")
-    table = _fold_training_rows(spark, data_dir, run)
-    recipe = table.drop("target", "fold", *[f"fe_code_{c}" for c in TEXT_CODES])
-    labels = table.select(KEY, "target", "fold")
-    encoded = [f"{TargetEncoder(()).prefix}{c}" for c in TEXT_CODES]
-
-    def one(i: int) -> DataFrame:
-        path = f"{run}/folds/{i}"
-        others = labels.where(F.col("fold") != i)
-        stages = fit_training_stages(recipe.join(others.select(KEY), KEY, "left_semi"), others.select(KEY, "target"))
-        stages.save(spark, f"{path}/stages")
-        full = _persist(stages.transform(recipe).join(labels, KEY), f"{path}/features")
-        feats = learners.numeric_features(full)
-        if len(feats) > n_select:  # a sample of the other folds chooses; one of them tells when to stop
-            rest = full.where(F.col("fold") != i).withColumn("fold", F.when(F.col("fold") == (i + 1) % 5, 0).otherwise(1))
-            feats = [r["feature"] for r in _selected(rest, path, n_select, preset=preset).collect()]
-        spark.createDataFrame([(f,) for f in feats], "feature string").write.parquet(f"{path}/selected")
-        data = _persist(_design(full, feats, extra=["target", "fold", *encoded]), f"{path}/design")
-        model = _fit_boosted(data, preset, path, fold=i)
-        scored = learners.positive_probability(model.transform(data.where(F.col("fold") == i)), "score")
-        return _persist(scored.select(KEY, "fold", "target", "score", *encoded), f"{path}/oof")
-
-    with ThreadPoolExecutor(5) as pool:
-        oof = reduce(DataFrame.unionByName, pool.map(one, range(5)))
-    _write_scores(spark, run, oof)
-    return oof.select(KEY, "fold", F.col("score").alias("target"), *encoded)
-
-
 def train_default_model(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None) -> DataFrame:
     """End-to-end training: features, selection, five folds; out-of-fold default scores."""
     run = new_run_dir(spark, "train_default_model")

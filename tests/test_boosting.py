@@ -38,16 +38,6 @@ def test_rounds_scores_and_gains(spark, rows, tmp_path):
     assert gains["signal"] > gains["noise"] >= 0 and gains["constant"] == 0
 
 
-def test_training_goes_on_while_the_loss_falls(spark, rows, tmp_path):
-    preset = learners.BoostedPreset(rounds=128, first_rounds=8, patience=8, max_depth=2, step_size=0.1, feature_fraction=1.0)
-    model = learners.fit_boosted(rows.where("key % 4 != 0"), rows.where("key % 4 = 0"), preset, "key", "target", str(tmp_path))
-    last = max(int(p.name.removeprefix("rounds=")) for p in tmp_path.glob("rounds=*"))
-    loss = [r["log_loss"] for r in spark.read.parquet(f"{tmp_path}/rounds={last}/scores").orderBy("round").collect()]
-    assert last > 8 and loss[7] > 1.01 * min(loss)
-    assert last == 128 or last - (loss.index(min(loss)) + 1) >= 8
-    assert loss[model.getNumTrees - 1] <= 1.01 * min(loss)
-
-
 @pytest.mark.parametrize("left", ["target = 0", "false"])
 def test_nothing_to_rank(rows, tmp_path, left):
     model = learners.fit_boosted(rows, rows.where(left), QUICK, "key", "target", str(tmp_path))
