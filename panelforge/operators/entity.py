@@ -95,6 +95,7 @@ class FeatureRecipe:
     spec: PanelSpec = field(default_factory=PanelSpec)
     outputs: list = field(default_factory=list)          # (name, Column over internals)
     _aggs: dict = field(default_factory=dict)            # internal name -> aggregate Column
+    _stats: dict = field(default_factory=dict)           # internal name -> (statistic, column)
     _back_cols: set = field(default_factory=set)
     _back_depth: int = 0
     _gap_windows: set = field(default_factory=set)
@@ -107,6 +108,7 @@ class FeatureRecipe:
         name = _a(stat, col)
         if name not in self._aggs:
             self._aggs[name] = f"{aggregate_sql(stat, col, self.spec)} AS {q(name)}"
+            self._stats[name] = (stat, col)
         return q(name)
 
     def _need_back(self, col: str, depth: int) -> None:
@@ -267,6 +269,11 @@ class FeatureRecipe:
         for extra in (self._latest_branch(df), self._runs_branch(df)):
             if extra is not None:
                 out = out.join(extra, k, "left")
+        return self.finish(out)
+
+    def finish(self, out: DataFrame) -> DataFrame:
+        """The declared features from a table that holds what the blocks aggregate."""
+        k = self.spec.entity
         if all(isinstance(e, str) for _, e in self.outputs):
             return out.selectExpr(q(k), *[f"{e} AS {q(n)}" for n, e in self.outputs])
         return out.select(k, *[(F.expr(e) if isinstance(e, str) else e).alias(n) for n, e in self.outputs])
@@ -287,11 +294,16 @@ def gap_summary(df: DataFrame, spec: PanelSpec, windows=(1,), recent=()) -> Data
     zeros; only as many zeros as the windows and recent gaps reach over are
     materialised, the windows that lie wholly inside a longer zero run are added in closed form (mean 0).
     """
+    runs = df.groupBy(spec.entity, spec.time).agg(F.count(F.lit(1)).alias("__c"))
+    return run_gap_summary(runs, spec, windows, recent)
+
+
+def run_gap_summary(runs: DataFrame, spec: PanelSpec, windows=(1,), recent=()) -> DataFrame:
+    """:func:`gap_summary` of rows already counted per entity and date, as ``__c``."""
     k, t = spec.entity, spec.time
     if not windows:
         windows = (1,)
     reach = max([1, *[w - 1 for w in windows], *recent])
-    runs = df.groupBy(k, t).agg(F.count(F.lit(1)).alias("__c"))
     by_date = Window.partitionBy(k).orderBy(t)
     head = F.datediff(F.col(t), F.lag(t).over(by_date))
     zeros = F.col("__c") - 1

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -455,6 +455,25 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, preset: learners.Boos
     return _persist(oof, f"{run}/oof").select(KEY, F.col("score").alias("target"))
 
 
+def store_fold_models(spark: SparkSession, data_dir: str, path: str, preset: learners.BoostedPreset | None = None) -> None:
+    """Train the five fold models of :func:`out_of_fold_scores` and keep them at ``path`` with the names of their features."""
+    table = _fold_training_rows(spark, data_dir, path)
+    feats = learners.numeric_features(table)
+    _fit_folds(table, feats, preset, path)
+    spark.createDataFrame(list(enumerate(feats)), "place int, feature string").write.parquet(f"{path}/features")
+
+
+def load_fold_models(spark: SparkSession, path: str):
+    """``(models, features)`` as kept by :func:`store_fold_models`."""
+    feats = [r["feature"] for r in spark.read.parquet(f"{path}/features").orderBy("place").collect()]
+    return [GBTClassificationModel.load(f"{path}/folds/{i}/model") for i in range(5)], feats
+
+
+def score_recipe(models, features, wide: DataFrame) -> DataFrame:
+    """Mean probability of the fold models for each customer of a recipe table, as ``prediction``."""
+    return learners.fold_average(models, _design(_text_as_codes(wide), features), KEY, "prediction")
+
+
 def _recipe_name(feature: str) -> str:
     """The recipe's name of a design column; text codes enter the design as numbers under names of their own."""
     return LAST.format(feature.removeprefix("fe_code_")) if feature.startswith("fe_code_") else feature
