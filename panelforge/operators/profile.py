@@ -7,7 +7,7 @@ single result row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import nan_to_null, null_or_nan
@@ -119,3 +119,35 @@ def distribution_drift(first: DataFrame, second: DataFrame, columns, names=("tra
         "column_name", *[F.coalesce(f"all{i}", F.lit(0)).cast("long").alias(f"{n}_count") for i, n in enumerate(names)],
         *[F.try_divide(F.col(f"rows{i}") - F.col(f"all{i}"), f"rows{i}").alias(f"{n}_missing_share") for i, n in enumerate(names)],
         "ks_distance")
+
+
+def monthly_sketches(df: DataFrame, columns, time: str, k: int = 2048) -> DataFrame:
+    """One summary per column and month: ``(column_name, month, row_count, value_count, sketch)``, months as ``YYYYMM``.
+
+    ``sketch`` is a KLL sketch of the values that are neither null nor NaN, null if there are none.  With the default
+    ``k`` the share of values below an estimated quantile is off by about 0.003, whatever the number of rows.
+    """
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(columns):
+        x = nan_to_null(c).cast("double")
+        aggs += [F.count(x).alias(f"__n{i}"), F.kll_sketch_agg_double(x, k).alias(f"__s{i}")]
+    months = df.groupBy(F.date_format(time, "yyyyMM").alias("month")).agg(*aggs)
+    return months.select("month", F.col("__rows").alias("row_count"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("value_count"),
+                 F.when(F.col(f"__n{i}") > 0, F.col(f"__s{i}")).alias("sketch")) for i, c in enumerate(columns)])))
+
+
+def month_range_quartiles(sketches: DataFrame) -> DataFrame:
+    """Row and value counts and approximate quartiles of each column over every range of months in ``sketches``.
+
+    For each first month, one running merge over the later months gives all ranges that start there.
+    """
+    months = Window.partitionBy("column_name").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    starts = sketches.withColumn("__firsts", F.collect_list("month").over(months)).withColumn("first_month", F.explode("__firsts"))
+    so_far = Window.partitionBy("column_name", "first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    merged = starts.select("column_name", "first_month", F.col("month").alias("last_month"),
+                           *[F.sum(c).over(so_far).alias(c) for c in ("row_count", "value_count")],
+                           F.kll_merge_agg_double("sketch").over(so_far).alias("sketch"))
+    return merged.select("column_name", "first_month", "last_month", "row_count", "value_count", *[
+        F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100))).alias(f"p{p}")
+        for p in (25, 50, 75)])

@@ -34,6 +34,19 @@ def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         s: f"fe_group_{s}_key_ID_{{m}}" for s in ("max", "min", "std", "mean", "last")})
 
 
+def monthly_peer_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest and mean ratio of each measure to its mean over all statements of the same month, per customer.
+
+    A ratio is null where the value is missing or the month's mean is 0.
+    """
+    df = train_statements(spark, data_dir, CONTINUOUS).withColumn("__month", F.trunc(DATE, "month"))
+    peers = df.groupBy("__month").agg(*[F.avg(c).alias(f"__peer_{c}") for c in CONTINUOUS])
+    ratios = df.join(peers, "__month").select(
+        KEY, DATE, *SPEC.tiebreak, *[(F.col(c) / F.nullif(F.col(f"__peer_{c}"), F.lit(0.0))).alias(c) for c in CONTINUOUS])
+    wide = FeatureRecipe(SPEC).add_stats(CONTINUOUS, ("last", "mean")).transform(ratios)
+    return stats_long(wide, KEY, CONTINUOUS, {s: f"fe_group_{s}_key_ID_{{m}}" for s in ("last", "mean")})
+
+
 def last_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest non-null value of each categorical column per customer."""
     df = train_statements(spark, data_dir, CATEGORICAL)

@@ -363,16 +363,16 @@ def _fit_folds(table: DataFrame, feats, preset, run: str):
         train, valid, preset, KEY, "target", f"{run}/folds/{fold}"))
 
 
-def _selected(table: DataFrame, run: str, n: int = 2000, fraction: float = 0.3, seed: int = 0, preset=None) -> DataFrame:
+def _selected(table: DataFrame, run: str, n: int = 2000, fraction: float = 0.3, seed: int = 0, preset=None, fold: int = 0) -> DataFrame:
     """Top ``n`` features by total split gain of trees fitted on a seeded customer sample.
 
-    One fold of the sample tells how many rounds help; the trees that count are then fitted on the whole sample.
+    ``fold`` of the sample tells how many rounds help; the trees that count are then fitted on the whole sample.
     """
     feats = learners.numeric_features(table)
     drawn = sample_keys(table.select(KEY), KEY, fraction, seed)
     data = _persist(_design(table.join(drawn, KEY, "left_semi"), feats, extra=["target", "fold"]), f"{run}/selection/design")
     preset = preset or learners.BoostedPreset(rounds=10_000)
-    rounds = _fit_boosted(data, preset, f"{run}/selection").getNumTrees
+    rounds = _fit_boosted(data, preset, f"{run}/selection", fold).getNumTrees
     whole, count = learners.balance_weights(data, "target")
     preset.estimator(rounds, count, "target").fit(whole).write().save(f"{run}/selection/whole_sample")
     return learners.split_gains(table.sparkSession, f"{run}/selection/whole_sample", feats).orderBy(
@@ -455,6 +455,38 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, preset: learners.Boos
     return _persist(oof, f"{run}/oof").select(KEY, F.col("score").alias("target"))
 
 
+def refit_per_fold_scores(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None, n_select: int = 2000,
+                          out_dir: str | None = None) -> DataFrame:
+    """Out-of-fold scores whose encodings, clusters, components and features are fitted without the scored fold.
+
+    Each fold's stages and model are kept together in ``folds/{fold}`` of the run folder; ``scores`` holds the rank
+    score of each fold, the pooled one and the AUC.  A fold's own labels only choose its number of boosting rounds.
+    """
+    run = out_dir or new_run_dir(spark, "refit_per_fold_scores")
+    rows = _persist(_with_folds(spark, data_dir, recipe_wide(_statements(spark, data_dir, "train"))), f"{run}/recipe")
+    labels = _labels(spark, data_dir)
+
+    def one(i: int) -> DataFrame:
+        path, others = f"{run}/folds/{i}", F.col("fold") != i
+        stages = fit_training_stages(rows.where(others), labels)
+        stages.save(spark, f"{path}/stages")
+        table = _persist(stages.transform(rows).join(labels, KEY), f"{path}/features")
+        feats = learners.numeric_features(table)
+        if len(feats) > n_select:
+            chosen = _selected(table.where(others), path, n_select, fraction=1.0, preset=preset, fold=(i + 1) % 5)
+            feats = [r["feature"] for r in chosen.collect()]
+        data = _persist(_design(table, feats, extra=["target", "fold"]), f"{path}/design")
+        scored = _fit_boosted(data, preset, path, i).transform(data.where(F.col("fold") == i))
+        scores = learners.positive_probability(scored, "score").select(KEY, "fold", "target", "score")
+        return scores.join(table.select(KEY, *[f"{stages.encoder.prefix}{c}" for c in TEXT_CODES]), KEY)
+
+    with ThreadPoolExecutor(5) as pool:
+        oof = _persist(reduce(DataFrame.unionByName, pool.map(one, range(5))), f"{run}/oof")
+    _write_scores(spark, run, oof.select(KEY, "fold", "target", "score"))
+    return oof.drop("target").withColumnRenamed("score", "target").select(
+        KEY, "fold", "target", *[c for c in oof.columns if c.startswith(TargetEncoder(()).prefix)])
+
+
 def store_fold_models(spark: SparkSession, data_dir: str, path: str, preset: learners.BoostedPreset | None = None) -> None:
     """Train the five fold models of :func:`out_of_fold_scores` and keep them at ``path`` with the names of their features."""
     table = _fold_training_rows(spark, data_dir, path)

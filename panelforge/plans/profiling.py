@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.columns import null_or_nan, quantize
 from panelforge.operators import profile
+from panelforge.session import new_run_dir
 from panelforge.sources.statements import read_statements, statement_schema
 from panelforge.spec import DATE, KEY, MEASURES, StatementTables
 
@@ -53,6 +54,17 @@ def null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("column_name", "train_nulls", "test_nulls"))
 
 
+def quartiles_by_month_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Approximate quartiles of every measure over each range of months of both statement tables.
+
+    The run folder keeps one summary per measure and month; all ranges are answered from these.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'quartiles_by_month_range')}/monthly_sketches"
+    panel = _raw(spark, data_dir, "train_statements").unionByName(_raw(spark, data_dir, "test_statements"))
+    profile.monthly_sketches(panel, MEASURES, DATE).write.parquet(path)
+    return profile.month_range_quartiles(spark.read.parquet(path))
+
+
 def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance between the distributions of each measure in training and test statements, with missing shares."""
     return profile.distribution_drift(_raw(spark, data_dir, "train_statements"), _raw(spark, data_dir, "test_statements"), MEASURES)
