@@ -455,6 +455,32 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, preset: learners.Boos
     return _persist(oof, f"{run}/oof").select(KEY, F.col("score").alias("target"))
 
 
+#: Statement columns suspected of doing more harm than good, as named sets.
+SUSPECT_COLUMNS = {"none": (), "first": ("B_30", "D_63", "D_68", "D_116", "D_126"),
+                   "second": ("B_30", "D_63", "D_68", "D_116", "D_126", "S_6")}
+
+
+def compare_dropped_columns(spark: SparkSession, data_dir: str, drop_sets: dict[str, tuple[str, ...]] | None = None,
+                            preset: learners.BoostedPreset | None = None) -> DataFrame:
+    """Pooled out-of-fold rank score and AUC of the classifier without the features of each set of statement columns.
+
+    All sets share folds and seed.  ``gain`` is the rank score minus that of the set that drops nothing, null without one.
+    """
+    run = new_run_dir(spark, "compare_dropped_columns")
+    table = _fold_training_rows(spark, data_dir, run)
+    feats, drop_sets = learners.numeric_features(table), drop_sets or SUSPECT_COLUMNS
+    rows = []
+    for i, (name, dropped) in enumerate(drop_sets.items()):
+        left = [f for f in feats if not f.endswith(tuple(f"_{c}" for c in dropped))]
+        oof = _persist(_fit_folds(table, left, preset, f"{run}/{i}")[1], f"{run}/{i}/oof")
+        ranked = oof.agg(F.count_distinct("target")).first()[0] == 2
+        rows.append((name, len(left), metrics.rank_score_value(oof, "score", "target", KEY) if ranked else None,
+                     metrics.binary_auc_value(oof, "score", "target") if ranked else None))
+    base = next((score for name, _, score, _ in rows if not drop_sets[name]), None)
+    return spark.createDataFrame([(*r, None if base is None or r[2] is None else r[2] - base) for r in rows],
+                                 "drop_set string, feature_count int, rank_score double, auc double, gain double")
+
+
 def refit_per_fold_scores(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None, n_select: int = 2000,
                           out_dir: str | None = None) -> DataFrame:
     """Out-of-fold scores whose encodings, clusters, components and features are fitted without the scored fold.
