@@ -319,9 +319,9 @@ def apply_stages(spark: SparkSession, path: str, wide: dict[str, DataFrame], run
 
 # --- learners ------------------------------------------------------------------
 
-def _with_folds(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
+def _with_folds(spark: SparkSession, data_dir: str, table: DataFrame, seed: int = 0) -> DataFrame:
     """``table`` with the fold of each customer; all labelled customers are dealt, so every job agrees on them."""
-    return table.join(stratified_folds(_labels(spark, data_dir), KEY, "target", 5, 0).select(KEY, "fold"), KEY, "inner")
+    return table.join(stratified_folds(_labels(spark, data_dir), KEY, "target", 5, seed).select(KEY, "fold"), KEY, "inner")
 
 
 def _fold_training_rows(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
@@ -414,17 +414,26 @@ def select_by_lasso(spark: SparkSession, data_dir: str, alpha: float = 1.0, thre
     return spark.createDataFrame([(f,) for f in feats if f in keep], "feature string")
 
 
+def train_folds(spark: SparkSession, data_dir: str, table: DataFrame, run: str, preset=None, n_select: int = 2000, seed: int = 0):
+    """``(models, scores, features)``: fold models of a training table on its ``n_select`` best features, and out-of-fold scores.
+
+    ``seed`` governs the folds and the sample that ranks the features, which is only drawn if some have to go.
+    """
+    table, feats = _with_folds(spark, data_dir, table, seed), learners.numeric_features(table)
+    if len(feats) > n_select:
+        feats = [r["feature"] for r in _selected(table, run, n_select, seed=seed, preset=preset).collect()]
+    models, oof = _fit_folds(table, feats, preset, run)
+    return models, _persist(oof, f"{run}/oof"), feats
+
+
 def _train(spark, data_dir, run, preset=None, n_select=2000):
     table, stages = training_table(spark, data_dir, run)
-    table = _with_folds(spark, data_dir, table)
-    feats = [r["feature"] for r in _selected(table, run, n_select, preset=preset).collect()]
-    stages.features = feats
-    models, oof = _fit_folds(table, feats, preset, run)
-    oof = _persist(oof, f"{run}/oof")
-    return table, stages, models, oof, feats
+    models, oof, stages.features = train_folds(spark, data_dir, table, run, preset, n_select)
+    return table, stages, models, oof, stages.features
 
 
-def _write_reports(spark, run, models, feats, oof):
+def write_reports(spark, run, models, feats, oof):
+    """Write the out-of-fold scores, the mean feature importances and the rank scores of a run."""
     from panelforge.sources.files import write_csv
     write_csv(oof.select(KEY, F.col("score").alias("target")).orderBy(KEY), f"{run}/oof_csv")
     imp = reduce(DataFrame.unionByName, [learners.split_gains(spark, f"{run}/folds/{i}/model", feats)
@@ -527,12 +536,17 @@ def load_fold_models(spark: SparkSession, path: str):
     return [GBTClassificationModel.load(f"{path}/folds/{i}/model") for i in range(5)], feats
 
 
-def score_recipe(models, features, wide: DataFrame) -> DataFrame:
-    """Mean probability of the fold models for each customer of a recipe table, as ``prediction``."""
-    return learners.fold_average(models, _design(_text_as_codes(wide), features), KEY, "prediction")
+def recipe_design(wide: DataFrame, features, key: str = KEY) -> DataFrame:
+    """``key`` and the learners' ``features`` of each row of a recipe table."""
+    return learners.assemble(_text_as_codes(wide), features, keep=[key])
+
+
+def score_recipe(models, features, wide: DataFrame, key: str = KEY) -> DataFrame:
+    """Mean probability of the fold models for each row of a recipe table, as ``prediction``."""
+    return learners.fold_average(models, recipe_design(wide, features, key), key, "prediction")
 
 
-def _recipe_name(feature: str) -> str:
+def recipe_name(feature: str) -> str:
     """The recipe's name of a design column; text codes enter the design as numbers under names of their own."""
     return LAST.format(feature.removeprefix("fe_code_")) if feature.startswith("fe_code_") else feature
 
@@ -547,7 +561,7 @@ def fold_model_gains(spark: SparkSession, data_dir: str, preset: learners.Booste
     table = _fold_training_rows(spark, data_dir, run)
     feats = learners.numeric_features(table)
     models, _ = _fit_folds(table, feats, preset, run)
-    names = [_recipe_name(f) for f in feats]
+    names = [recipe_name(f) for f in feats]
     folds = range(len(models))
     gains = reduce(DataFrame.unionByName, [
         learners.split_totals(spark, f"{run}/folds/{i}/model", names).withColumn("fold", F.lit(i)) for i in folds])
@@ -590,19 +604,23 @@ def train_default_model(spark: SparkSession, data_dir: str, preset: learners.Boo
     """End-to-end training: features, selection, five folds; out-of-fold default scores."""
     run = new_run_dir(spark, "train_default_model")
     _, _, models, oof, feats = _train(spark, data_dir, run, preset)
-    _write_reports(spark, run, models, feats, oof)
+    write_reports(spark, run, models, feats, oof)
     return oof.select(KEY, F.col("score").alias("target"))
 
 
-def _test_table(spark, data_dir, stages, run):
+def test_table(spark: SparkSession, data_dir: str, stages: TrainingStages, run: str) -> DataFrame:
+    """The features of all test customers by stages fitted on training customers, written to ``run``."""
     wide = recipe_wide(_statements(spark, data_dir, "test"))
     return _persist(stages.transform(wide), f"{run}/test_features")
 
 
+def score_customers(models, features, table: DataFrame) -> DataFrame:
+    """Mean probability of the fold models for each customer of a feature table, as ``prediction``."""
+    return learners.fold_average(models, _design(table, features), KEY, "prediction")
+
+
 def _predict(spark, data_dir, run, stages, models, feats):
-    test = _test_table(spark, data_dir, stages, run)
-    data = _design(test, feats)
-    return learners.fold_average(models, data, KEY, "prediction")
+    return score_customers(models, feats, test_table(spark, data_dir, stages, run))
 
 
 def predict_submission(spark: SparkSession, data_dir: str, preset: learners.BoostedPreset | None = None) -> DataFrame:
@@ -636,7 +654,7 @@ def train_and_predict_run(spark: SparkSession, data_dir: str, debug: bool = Fals
     from panelforge.sources.files import write_csv
     run = out_dir or new_run_dir(spark, "train_and_predict_run")
     _, stages, models, oof, feats = _train(spark, data_dir, run, preset)
-    _write_reports(spark, run, models, feats, oof)
+    write_reports(spark, run, models, feats, oof)
     if debug:
         sub = spark.createDataFrame([], "customer_ID string, prediction double")
     else:
