@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import nan_to_null, null_or_nan
-from panelforge.operators.ranking import exact_quantiles, ranked_running
+from panelforge.operators.quantiles import exact_quantiles, present
+from panelforge.operators.ranking import ranked_running
 from panelforge.session import stored
 
 
@@ -51,41 +52,28 @@ def histogram(df: DataFrame, value: str, bins: int, hue: str | None = None) -> D
         F.col("count").cast("long").alias("row_count"))
 
 
-def describe(df: DataFrame, columns, exact: bool = True, accuracy: int = 10000, tiebreak=()) -> DataFrame:
+def describe(df: DataFrame, columns, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, std, min, quartiles and max per column.
 
-    Moments come from one aggregation.  ``exact`` quartiles interpolate
-    between ranked values (:func:`exact_quantiles` over the unpivoted columns,
-    so no column's values are held in one task); otherwise
+    Moments come from one aggregation.  ``exact`` quartiles come from
+    :func:`panelforge.operators.quantiles.exact_quantiles`; otherwise
     ``percentile_approx`` (rank error about ``1 / accuracy``) keeps a bounded
     sketch per column in the same single aggregation pass.
     """
     cols = list(columns)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        x = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
-        aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-        if not exact:
-            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
-    row = df.agg(*aggs)
-    items = F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col("rows").cast("long").alias("row_count"),
-        F.col(f"c{i}").cast("long").alias("value_count"), F.col(f"m{i}").alias("mean"),
-        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").cast("double").alias("min_value"),
-        *([] if exact else [F.col(f"q{i}")[0].cast("double").alias("p25"),
-                            F.col(f"q{i}")[1].cast("double").alias("p50"),
-                            F.col(f"q{i}")[2].cast("double").alias("p75")]),
-        F.col(f"hi{i}").cast("double").alias("max_value"))
-        for i, c in enumerate(cols)])
-    out = row.select(F.inline(items))
+
+    # As SQL text, which is declared much faster for many columns than expression by expression.
+    def summary(c: str) -> str:
+        x = present(c)
+        rough = f"percentile_approx({x}, array(0.25D, 0.5D, 0.75D), {accuracy})"
+        quartiles = "" if exact else "".join(f"{rough}[{i}] AS p{p}, " for i, p in enumerate((25, 50, 75)))
+        return (f"struct('{c}' AS column_name, count(1) AS row_count, count({x}) AS value_count, avg({x}) AS mean, "
+                f"stddev_samp({x}) AS std, min({x}) AS min_value, {quartiles}max({x}) AS max_value)")
+
+    out = df.agg(F.expr(f"array({', '.join(map(summary, cols))})").alias("s")).select(F.inline("s"))
     if not exact:
         return out
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("__x"))
-                      for c in cols])
-    long = df.select(*tiebreak, F.inline(pairs))
-    qs = exact_quantiles(long, ["column_name"], "__x", (0.25, 0.5, 0.75), tiebreak=tiebreak, prefix="p")
+    qs = exact_quantiles(df, cols, (0.25, 0.5, 0.75), prefix="p")
     return (out.join(qs, "column_name", "left")
                .select("column_name", "row_count", "value_count", "mean", "std", "min_value",
                        "p25", "p50", "p75", "max_value"))

@@ -104,40 +104,3 @@ def stratified_folds(df: DataFrame, key: str, label: str, n_splits: int = 5, see
     ranked = ranked_running(df.withColumn("__h", seeded_hash(seed, key)),
                             [F.col("__h"), F.col(key)], partition_cols=[label], position="__p")
     return ranked.withColumn(fold, ((F.col("__p") - 1) % n_splits).cast("int")).drop("__h", "__p")
-
-
-def exact_quantiles(df: DataFrame, group_cols, value: str, qs, tiebreak=(), prefix: str = "q") -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per group, without holding a group in memory.
-
-    With the group's non-null values sorted as ``v_0 <= ... <= v_(n-1)`` and
-    ``p = q (n - 1)``, the quantile is ``v_floor(p) + (p - floor(p)) (v_ceil(p) - v_floor(p))``.
-    Values are ranked with :func:`ranked_running` (``tiebreak`` columns keep
-    heavily repeated values splittable across ranges), only the two rows
-    around each ``p`` are kept, and a small aggregation interpolates.  Output
-    columns are ``{prefix}{int(q * 100)}``.
-    """
-    parts = list(group_cols)
-    vals = df.where(F.col(value).isNotNull()).select(*parts, F.col(value).cast("double").alias("__v"),
-                                                      *[F.col(c) for c in tiebreak])
-    counts = vals.groupBy(*parts).agg(F.count(F.lit(1)).alias("__n"))
-    order = [F.col("__v").asc(), *[F.col(c).asc() for c in tiebreak]]
-    ranked = ranked_running(vals, order, partition_cols=parts, position="__p")
-    j = join_null_safe(ranked, counts, parts)
-    conds, aggs = [], []
-    for q in qs:
-        p = F.lit(float(q)) * (F.col("__n") - 1).cast("double")
-        lo, hi = F.floor(p) + 1, F.ceil(p) + 1
-        conds += [F.col("__p") == lo, F.col("__p") == hi]
-        aggs += [F.max(F.when(F.col("__p") == lo, F.col("__v"))).alias(f"__lo{int(round(q * 100))}"),
-                 F.max(F.when(F.col("__p") == hi, F.col("__v"))).alias(f"__hi{int(round(q * 100))}"),
-                 F.first(p).alias(f"__pos{int(round(q * 100))}")]
-    keep = conds[0]
-    for c in conds[1:]:
-        keep = keep | c
-    near = j.where(keep).groupBy(*parts).agg(*aggs)
-    outs = []
-    for q in qs:
-        t = int(round(q * 100))
-        lo, hi, p = F.col(f"__lo{t}"), F.col(f"__hi{t}"), F.col(f"__pos{t}")
-        outs.append((lo + (p - F.floor(p)) * (hi - lo)).alias(f"{prefix}{t}"))
-    return near.select(*parts, *outs)

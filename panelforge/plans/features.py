@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators import sequence
-from panelforge.operators.ranking import exact_quantiles
+from panelforge.operators.quantiles import entity_quantile
 from panelforge.operators.entity import (FeatureRecipe, stats_long, statement_recipe,
                                          wide_to_long)
 from panelforge.session import new_run_dir
@@ -130,13 +130,7 @@ def filled_last_first_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linearly interpolated upper quartile of each continuous measure per customer."""
     df = train_statements(spark, data_dir, CONTINUOUS)
-    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("__x")) for c in CONTINUOUS])
-    long = df.select(KEY, "_file", "_row", F.inline(pairs))
-    qs = exact_quantiles(long, [KEY, "measure"], "__x", (0.75,), tiebreak=("_file", "_row"), prefix="q")
-    wide = qs.groupBy(KEY).agg(*[F.max(F.when(F.col("measure") == c, F.col("q75"))).alias(f"fe_group_q75_key_ID_{c}")
-                                 for c in CONTINUOUS])
-    ids = df.select(KEY).distinct()
-    return ids.join(wide, KEY, "left").select(KEY, *[f"fe_group_q75_key_ID_{c}" for c in CONTINUOUS])
+    return entity_quantile(df, KEY, CONTINUOUS, 0.75, "fe_group_q75_key_ID_{}")
 
 
 def custom_entity_aggregate(spark: SparkSession, data_dir: str, funcs=None) -> DataFrame:

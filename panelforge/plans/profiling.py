@@ -81,7 +81,7 @@ def nulls_by_month(spark: SparkSession, data_dir: str, column: str = "B_37") ->
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, exact quartiles and max of every measure."""
     df = read_statements(spark, StatementTables(data_dir).path("train_statements"))
-    return profile.describe(df, MEASURES, exact=True, tiebreak=("_file", "_row"))
+    return profile.describe(df, MEASURES)
 
 
 def approx_describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:

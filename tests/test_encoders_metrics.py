@@ -126,22 +126,26 @@ def test_null_group_keeps_its_rows(spark):
 
 def test_exact_quantiles_match_numpy(spark):
     import numpy as np
-    from panelforge.operators.ranking import exact_quantiles
+    from panelforge.operators.quantiles import entity_quantile, exact_quantiles
     rng = np.random.default_rng(1)
-    # group "hot" holds most rows and a heavily repeated value; "one" has a single value
+    # groups "hot" and "vast" hold most rows and a heavily repeated value; "one" has a single value
     hot = [("hot", i, float(v)) for i, v in enumerate(np.where(rng.random(400) < 0.4, 1.0, rng.normal(size=400)))]
-    rows = hot + [("one", 1000, 3.0), ("few", 1001, 1.0), ("few", 1002, 4.0), ("few", 1003, None)]
+    vast = [("vast", i, float(v)) for i, v in enumerate(np.where(rng.random(30_000) < 0.3, 0.7, rng.exponential(size=30_000)))]
+    rows = hot + vast + [("vast", 1, None), ("vast", 2, float("nan")), ("none", 3, None), (None, 4, 2.0), ("one", 1000, 3.0), ("few", 1001, 1.0), ("few", 1002, 4.0), ("few", 1003, None)]
     df = spark.createDataFrame(rows, "g string, pos long, x double")
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
         got = {r["g"]: (r["q25"], r["q50"], r["q75"])
-               for r in exact_quantiles(df, ["g"], "x", (0.25, 0.5, 0.75), tiebreak=("pos",)).collect()}
+               for r in exact_quantiles(df, ["x", "pos"], (0.25, 0.5, 0.75), by=["g"]).where("column_name = 'x'").collect()}
+        upper = dict(entity_quantile(df, "g", ["x"], 0.75, "q_{}", rows_held=300).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    for g in ("hot", "one", "few"):
-        vals = np.array([r[2] for r in rows if r[0] == g and r[2] is not None])
+    assert set(got) == {"hot", "vast", "one", "few", None} and set(upper) == {*got, "none"} and upper["none"] is None
+    for g in got:
+        vals = np.array([r[2] for r in rows if r[0] == g and r[2] is not None and r[2] == r[2]])
         exp = np.quantile(vals, [0.25, 0.5, 0.75])
         assert np.allclose(got[g], exp, atol=1e-12), (g, got[g], exp)
+        assert np.isclose(upper[g], exp[2], atol=1e-12)
 
 
 def test_fold_table_covers_labelled_customers_once(spark, small_dir):
