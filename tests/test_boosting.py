@@ -70,3 +70,10 @@ def test_fold_models_report_gains_and_rounds(spark, mid_dir, tmp_path):
         assert own["round"][own["is_best"]].tolist() == [own["eval_score"].to_numpy().argmax() + 1]
         assert own["train_score"].iloc[-1] > own["eval_score"].iloc[-1] - 0.5
         assert spark.read.parquet(f"{tmp_path}/rounds/folds/{fold}/round_scores").count() == len(own)
+
+
+def test_partitions_of_a_fit_follow_the_cores(spark, rows):
+    cores = spark.sparkContext.defaultParallelism
+    many = rows.repartition(60)
+    assert learners.for_boosting(many, 600, fits=5).rdd.getNumPartitions() == -(-cores // 5)
+    assert learners.for_boosting(many, 50 * learners.PARTITION_ROWS).rdd.getNumPartitions() == 50
