@@ -1,6 +1,7 @@
 """Boosted trees: rounds chosen by rank score, scores per round, and total split gains."""
 
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from panelforge.operators import learners, metrics
@@ -77,3 +78,14 @@ def test_partitions_of_a_fit_follow_the_cores(spark, rows):
     many = rows.repartition(60)
     assert learners.for_boosting(many, 600, fits=5).rdd.getNumPartitions() == -(-cores // 5)
     assert learners.for_boosting(many, 50 * learners.PARTITION_ROWS).rdd.getNumPartitions() == 50
+
+
+def test_losses_without_a_feature_are_those_of_rows_that_lack_it(spark, rows, tmp_path):
+    model = learners.fit_boosted(rows.where("key % 4 != 0"), rows.where("key % 4 = 0"), QUICK, "key", "target", str(tmp_path))
+    got = {r["index"]: r["loss"] for r in learners.losses_without(model, f"{tmp_path}/model", rows, "target").collect()}
+    assert {-1, 1} <= set(got) <= {-1, 0, 1}
+    for missing in got:
+        cells = F.transform(vector_to_array("features"), lambda x, i: F.when(i == missing, learners.MISSING_SENTINEL).otherwise(x))
+        scored = learners.positive_probability(model.transform(rows.withColumn("features", array_to_vector(cells))), "p")
+        loss = scored.select(F.avg(-F.log(F.when(F.col("target") == 1, F.col("p")).otherwise(1 - F.col("p"))))).first()[0]
+        assert got[missing] == pytest.approx(loss, rel=1e-12)
