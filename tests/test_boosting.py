@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from panelforge.operators import learners, metrics
+from panelforge.operators import boosting, learners, metrics
 from panelforge.plans import modeling
 from panelforge.session import stored
 
@@ -89,3 +89,22 @@ def test_losses_without_a_feature_are_those_of_rows_that_lack_it(spark, rows, tm
         scored = learners.positive_probability(model.transform(rows.withColumn("features", array_to_vector(cells))), "p")
         loss = scored.select(F.avg(-F.log(F.when(F.col("target") == 1, F.col("p")).otherwise(1 - F.col("p"))))).first()[0]
         assert got[missing] == pytest.approx(loss, rel=1e-12)
+
+
+@pytest.mark.parametrize("rows_per_task", [800, boosting.ROWS_PER_TASK])
+def test_trees_are_those_of_the_spark_classifier_and_more_rounds_continue(spark, tmp_path, monkeypatch, rows_per_task):
+    """Made-up rows with few distinct values, so that both learners see the same bins."""
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+    df = spark.range(3000).select(*[F.floor(F.rand(i) * 20).cast("double").alias(f"fe_{i}") for i in range(4)], F.rand(9).alias("u"))
+    df = df.withColumn("target", (F.col("fe_0") * F.col("fe_1") / 400 + F.col("u") > 0.9).cast("int"))
+    data = stored(learners.assemble(df, [f"fe_{i}" for i in range(4)], keep=["target"]).repartition(4), "boosting-test")
+    preset = learners.BoostedPreset(rounds=12, max_depth=4, step_size=0.1, feature_fraction=1.0, bagging_fraction=1.0, rows_per_leaf=20)
+    weighted, count = learners.balance_weights(data, "target")
+    grown = learners.start_boosting(data, preset, "target")
+    for rounds in (5, 12):
+        grown.grow(rounds)
+        ours = learners.positive_probability(grown.save(rounds, f"{tmp_path}/{rounds}").transform(data), "p").select("p").toPandas()["p"]
+        theirs = preset.estimator(rounds, count, "target").fit(weighted)
+        expected = learners.positive_probability(theirs.transform(data), "p").select("p").toPandas()["p"]
+        assert ours.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-5)
+    grown.close()
