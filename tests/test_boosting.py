@@ -80,6 +80,20 @@ def test_partitions_of_a_fit_follow_the_cores(spark, rows):
     assert learners.for_boosting(many, 50 * learners.PARTITION_ROWS).rdd.getNumPartitions() == 50
 
 
+def test_levels_are_summed_up_by_no_more_tasks_than_a_fit_has_cores(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(learners, "PARTITION_ROWS", 20)
+    many = spark.range(0, 600, 1, 60).select((F.col("id") % 7).alias("fe_0"), (F.col("id") % 7 > 4).cast("int").alias("target"))
+    grown = learners.start_boosting(learners.assemble(many, ["fe_0"], keep=["target"]), QUICK, "target", fits=2)
+    sc, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    sc.setJobGroup("levels", "one tree")
+    grown.grow(1)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    grown.close()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("levels") for s in tracker.getJobInfo(job).stageIds]
+    assert {stage.numTasks for stage in stages if stage} == {-(-sc.defaultParallelism // 2)}
+
+
 def test_losses_without_a_feature_are_those_of_rows_that_lack_it(spark, rows, tmp_path):
     model = learners.fit_boosted(rows.where("key % 4 != 0"), rows.where("key % 4 = 0"), QUICK, "key", "target", str(tmp_path))
     got = {r["index"]: r["loss"] for r in learners.losses_without(model, f"{tmp_path}/model", rows, "target").collect()}
