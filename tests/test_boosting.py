@@ -94,6 +94,17 @@ def test_levels_are_summed_up_by_no_more_tasks_than_a_fit_has_cores(spark, monke
     assert {stage.numTasks for stage in stages if stage} == {-(-sc.defaultParallelism // 2)}
 
 
+def test_a_table_of_one_partition_grows_all_its_trees_in_one_job(spark, rows):
+    grown = learners.start_boosting(rows, QUICK, "target")
+    sc = spark.sparkContext
+    sc.setJobGroup("trees", "eight trees, then two more")
+    grown.grow(8)
+    grown.grow(10)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    grown.close()
+    assert len(grown.trees) == 10 and len(sc.statusTracker().getJobIdsForGroup("trees")) == 2
+
+
 def test_losses_without_a_feature_are_those_of_rows_that_lack_it(spark, rows, tmp_path):
     model = learners.fit_boosted(rows.where("key % 4 != 0"), rows.where("key % 4 = 0"), QUICK, "key", "target", str(tmp_path))
     got = {r["index"]: r["loss"] for r in learners.losses_without(model, f"{tmp_path}/model", rows, "target").collect()}
